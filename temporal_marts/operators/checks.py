@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from temporal_marts.functions.keys import SourceSpec, as_date, hash_key, load_second, utc_date
@@ -374,15 +376,17 @@ def satellite_reconcile(sat_a: DataFrame, sat_b: DataFrame, spec: SourceSpec) ->
     return per_line.where(F.col("_differs") == 1).drop("_differs")
 
 
+def instant_literal(value) -> Column:
+    """A timestamp literal from an aware (or UTC-naive) datetime, session-zone free."""
+    if isinstance(value, Column):
+        return value
+    ts = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(int(ts.timestamp())))
+
+
 def refresh_audit(snap: DataFrame, spec: SourceSpec, table_name: str, refreshed_at) -> DataFrame:
     """Per snapshot date: rows, distinct hash keys, latest load time, refresh time."""
-    import datetime as _dt
-
-    if isinstance(refreshed_at, _dt.datetime):
-        ts = refreshed_at if refreshed_at.tzinfo else refreshed_at.replace(tzinfo=_dt.timezone.utc)
-        stamp = F.timestamp_seconds(F.lit(int(ts.timestamp())))
-    else:
-        stamp = F.lit(refreshed_at).cast("timestamp")
+    stamp = instant_literal(refreshed_at)
     return (
         snap.where(F.col(spec.snapshot_date).isNotNull())
         .groupBy(spec.snapshot_date)

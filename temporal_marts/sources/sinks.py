@@ -20,6 +20,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -40,6 +41,8 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, _dt.date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, int):
@@ -103,7 +106,9 @@ def clear_partitions(spark: SparkSession, like: DataFrame, path: str, partition_
         f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
     )
     try:
-        like.select(*[F.col(f.name) for f in data_cols]).where(F.lit(False)).createOrReplaceTempView(empty)
+        # An empty local relation of the data columns: it reads nothing, so
+        # Spark accepts it as the source of an overwrite of ``path``.
+        spark.createDataFrame([], StructType(data_cols)).createOrReplaceTempView(empty)
         cols = ", ".join(f"`{f.name}`" for f in data_cols)
         for value in values:
             spark.sql(
@@ -148,3 +153,31 @@ class ProgressLog:
             .write.mode("append")
             .parquet(self.path)
         )
+
+
+def read_stored(spark: SparkSession, path: str, layout) -> DataFrame:
+    """Read a stored table folder with its declared layout (partition columns included)."""
+    from temporal_marts.sources.layouts import struct_type
+
+    # Spark lists partition columns last; restore the declared order.
+    return spark.read.schema(struct_type(layout)).parquet(path).select(*[n for n, _ in layout])
+
+
+def stored_dates(spark: SparkSession, path: str, partition_col: str) -> list:
+    """Distinct partition values of a stored table, from its file listing.
+
+    Only file paths are read (``inputFiles``), never row data; the list has
+    one entry per stored partition.
+    """
+    import re
+    from urllib.parse import unquote
+
+    pattern = re.compile(re.escape(partition_col) + r"=([^/]+)/")
+    values = set()
+    for f in spark.read.parquet(path).inputFiles():
+        m = pattern.search(f)
+        if not m:
+            continue
+        raw = unquote(m.group(1))
+        values.add(None if raw == "__HIVE_DEFAULT_PARTITION__" else _dt.date.fromisoformat(raw))
+    return sorted(values, key=lambda v: (v is not None, v))
