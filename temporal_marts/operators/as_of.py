@@ -125,17 +125,32 @@ def as_of_pit(
     satellite has a row for the key.  Keys appear from the first date any
     satellite has a row for them.
     """
-    spec0 = sats[0][1]
-    key_name = key_name or spec0.key
-    hash_name = hash_name or spec0.hash_key
     points = change_points(sats, start, end)
-    rows = _carry_forward(points, len(sats), end, grain, with_payload=False)
+    return pit_from_points(points, [spec for _, spec, _ in sats], end, grain, key_name, hash_name)
+
+
+def pit_from_points(
+    points: DataFrame,
+    specs: Sequence[SourceSpec],
+    end,
+    grain: str = "day",
+    key_name: str | None = None,
+    hash_name: str | None = None,
+) -> DataFrame:
+    """True PIT rows from change points (``_key, _day, n{k}, m{k}``).
+
+    Shared by the batch build and the streaming upkeep, which keeps change
+    points as streaming state.
+    """
+    key_name = key_name or specs[0].key
+    hash_name = hash_name or specs[0].hash_key
+    rows = _carry_forward(points, len(specs), end, grain, with_payload=False)
     cols = [
         F.col("_as_of").alias("as_of"),
         hash_key(KEY).alias(hash_name),
         F.col(KEY).alias(key_name),
     ]
-    for k, (_, spec, _) in enumerate(sats, 1):
+    for k, spec in enumerate(specs, 1):
         cols.append(F.col(f"_max{k}").alias(f"s{k}_{spec.load_ts}"))
         cols.append(F.col(f"_cnt{k}").alias(f"s{k}_sequence"))
     return rows.select(*cols)

@@ -181,3 +181,11 @@ def stored_dates(spark: SparkSession, path: str, partition_col: str) -> list:
         raw = unquote(m.group(1))
         values.add(None if raw == "__HIVE_DEFAULT_PARTITION__" else _dt.date.fromisoformat(raw))
     return sorted(values, key=lambda v: (v is not None, v))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (a metadata call only)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
