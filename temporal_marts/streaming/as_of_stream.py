@@ -32,7 +32,7 @@ def satellite_stream(spark: SparkSession, source_dir: str, file_glob: str, max_f
     reader = spark.readStream.schema(struct_type(gamelogs.SATELLITE)).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(source_dir)
 
 
 def change_point_stream(streams: Sequence[tuple[DataFrame, SourceSpec]], start, end) -> DataFrame:
@@ -93,18 +93,23 @@ def stream_pit_as_of(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     file_globs: tuple[str, str] = ("game_logs.parquet", "game_logs_copy.parquet"),
+    satellite_dirs: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Run the upkeep stream over both satellites until they are consumed; return the table.
 
-    ``file_globs`` name each satellite's files in ``tables_dir``; with many
-    files and ``max_files_per_trigger`` the satellites arrive over many
-    micro-batches.
+    ``file_globs`` name each satellite's files in ``tables_dir``; or
+    ``satellite_dirs`` gives one folder of Parquet files per satellite.  With
+    many files and ``max_files_per_trigger`` the satellites arrive over many
+    micro-batches.  Re-running with the same ``work_dir`` resumes from the
+    checkpoint and picks up only new files.
     """
     work_dir = work_dir or sinks.new_run_dir(spark, "pit_as_of_stream")
     spec = gamelogs.LOGS
+    dirs = satellite_dirs or (tables_dir, tables_dir)
+    globs = ("*.parquet", "*.parquet") if satellite_dirs else file_globs
     streams = [
-        (satellite_stream(spark, tables_dir, file_globs[0], max_files_per_trigger), spec),
-        (satellite_stream(spark, tables_dir, file_globs[1], max_files_per_trigger), spec),
+        (satellite_stream(spark, dirs[0], globs[0], max_files_per_trigger), spec),
+        (satellite_stream(spark, dirs[1], globs[1], max_files_per_trigger), spec),
     ]
     updates = change_point_stream(streams, start, end)
     specs = [spec, spec]

@@ -77,13 +77,19 @@ def stream_ingest_staged_logs(
     work_dir: str | None = None,
     stage_glob: str = "log_stage.parquet",
     max_files_per_trigger: int | None = None,
+    stage_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the stage into a working copy of the first satellite; return the appended lines."""
+    """Stream the stage into a working copy of the first satellite; return the appended lines.
+
+    The stage is ``log_stage.parquet`` in ``tables_dir`` unless ``stage_dir``
+    names a folder of staged files.  Re-running with the same ``work_dir``
+    resumes from the checkpoint and ingests only new files.
+    """
     work_dir = work_dir or sinks.new_run_dir(spark, "ingest_stream")
     satellite = f"{work_dir}/game_logs"
     if not sinks.path_exists(spark, satellite):
         sinks.copy_table(gamelogs.read(spark, tables_dir, "game_logs"), satellite)
-    stage = stage_stream(spark, tables_dir, stage_glob, max_files_per_trigger)
+    stage = stage_stream(spark, stage_dir or tables_dir, "*.parquet" if stage_dir else stage_glob, max_files_per_trigger)
     query = run_ingest_stream(spark, stage, satellite, work_dir)
     query.awaitTermination()
     if query.exception():
