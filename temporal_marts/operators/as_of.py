@@ -28,7 +28,7 @@ from temporal_marts.functions.keys import (
     utc_date,
     version_key,
 )
-from temporal_marts.operators.sequence import with_sequence
+from temporal_marts.operators.sequence import payload_ties, with_sequence
 from temporal_marts.operators.snapshots import grain_dates_between
 
 # A satellite for the as-of operators: its frame, column roles and the
@@ -95,14 +95,17 @@ def _carry_forward(points: DataFrame, n_sats: int, end, grain: str, with_payload
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = [F.col(KEY), F.col(DAY)]
     for k in range(1, n_sats + 1):
-        total = F.sum(f"n{k}").over(running)
-        state.append(F.when(total > 0, total).cast("int").alias(f"_cnt{k}"))
+        state.append(F.sum(f"n{k}").over(running).alias(f"_tot{k}"))
         state.append(F.max(f"m{k}").over(running).alias(f"_max{k}"))
         if with_payload:
             state.append(F.max(f"v{k}").over(running).alias(f"_ver{k}"))
-    valid_to = F.coalesce(F.date_sub(F.lead(DAY).over(ordered), 1), F.lit(last))
-    state.append(valid_to.alias("_to"))
-    carried = points.select(*state)
+    state.append(F.coalesce(F.date_sub(F.lead(DAY).over(ordered), 1), F.lit(last)).alias("_to"))
+    totals = points.select(*state)
+    # A second projection turns running totals into counts (NULL before the
+    # first version) without evaluating each window function twice.
+    carried = totals.select(
+        "*", *[F.when(F.col(f"_tot{k}") > 0, F.col(f"_tot{k}")).cast("int").alias(f"_cnt{k}") for k in range(1, n_sats + 1)]
+    )
     return carried.select(
         "*", F.explode(grain_dates_between(F.col(DAY), F.col("_to"), grain)).alias("_as_of")
     )
@@ -207,7 +210,7 @@ def numbered_satellite(df: DataFrame, spec: SourceSpec, payload: Sequence[str],
     base = df.where(F.col(spec.key).isNotNull() & F.col(spec.load_ts).isNotNull()).select(
         spec.key, spec.row_id, load_second(spec.load_ts).alias("_sec"), *keep
     )
-    return with_sequence(base, spec.key, "_sec", spec.row_id, out=seq_name)
+    return with_sequence(base, spec.key, "_sec", payload_ties(spec.row_id, keep), out=seq_name)
 
 
 def resolve_pointers(pit: DataFrame, sats: Sequence[Satellite], by: str = "sequence", hash_name: str | None = None) -> DataFrame:

@@ -125,7 +125,7 @@ def duplicate_versions(pit: DataFrame, spec: SourceSpec, per_snapshot: bool = Fa
     )
 
 
-def sequence_gaps(snopit: DataFrame, spec: SourceSpec, per_snapshot: bool = False) -> DataFrame:
+def sequence_gaps(snopit: DataFrame, spec: SourceSpec, per_snapshot: bool = False, block: int = GAP_BLOCK) -> DataFrame:
     """Neighbouring stored sequence numbers of a key that differ by more than one.
 
     Numbers are reduced to distinct ``(key, number)`` values and cut into
@@ -140,7 +140,7 @@ def sequence_gaps(snopit: DataFrame, spec: SourceSpec, per_snapshot: bool = Fals
         snopit.where(seq.isNotNull())
         .groupBy(*keys, spec.sequence)
         .agg(F.lit(1).alias("_one"))
-        .select(*keys, spec.sequence, F.floor(seq / GAP_BLOCK).alias("_block"))
+        .select(*keys, spec.sequence, F.floor(seq / int(block)).alias("_block"))
     )
     in_block = Window.partitionBy(*keys, "_block").orderBy(spec.sequence)
     inner = distinct.select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from temporal_marts.functions.keys import SourceSpec, as_date, hash_key, load_second
-from temporal_marts.operators.sequence import with_sequence
+from temporal_marts.operators.sequence import payload_ties, with_sequence
 
 SEC = "_sec"
 RID = "_rid"
@@ -96,7 +96,7 @@ def numbered_for_mart(sat: DataFrame, spec: SourceSpec, payload: Sequence[str])
     base = sat.where(F.col(spec.key).isNotNull()).select(
         spec.key, spec.row_id, load_second(spec.load_ts).alias(SEC), *keep
     )
-    numbered = with_sequence(base, spec.key, SEC, spec.row_id, out="_seq")
+    numbered = with_sequence(base, spec.key, SEC, payload_ties(spec.row_id, keep), out="_seq")
     return numbered.select(hash_key(spec.key).alias("_hk"), "_seq", *payload)
 
 

@@ -20,7 +20,7 @@ effectivity and checks all call :func:`with_sequence`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,14 +28,17 @@ def with_sequence(
     df: DataFrame,
     key: str | list[str],
     order: str,
-    tie: str,
+    tie: str | Column | list[str | Column],
     out: str = "sequence_number",
     next_order: str | None = None,
 ) -> DataFrame:
     """Add ``out`` (int, from 1) numbering rows per ``key`` in ``(order, tie)`` order.
 
-    NULL keys form one group.  Rows equal in key, ``order`` and ``tie`` take
-    their numbers in either order.  With ``next_order`` set, also add the
+    NULL keys form one group.  ``tie`` may list several columns or sort
+    expressions (a bare name sorts ascending, NULL last); rows equal in key,
+    ``order`` and every ``tie`` column take their numbers in either order, so
+    listing the payload too makes numbering repeatable when a lost task is
+    recomputed.  With ``next_order`` set, also add the
     ``order`` value of the row numbered next for the same key (NULL for the
     last row) -- the end of each version's validity interval.
     """
@@ -68,7 +71,10 @@ def with_sequence(
         "_grp_n",
         "_grp_next",
     )
-    in_group = Window.partitionBy(*keys, order).orderBy(F.col("_is_data").asc(), F.col(tie).asc_nulls_last())
+    ties = list(tie) if isinstance(tie, (list, tuple)) else [tie]
+    in_group = Window.partitionBy(*keys, order).orderBy(
+        F.col("_is_data").asc(), *[F.col(t).asc_nulls_last() if isinstance(t, str) else t for t in ties]
+    )
     pos = F.row_number().over(in_group) - 1  # the marker row takes position 0
     numbered = data.unionByName(markers).select(
         *data_cols,
@@ -85,3 +91,13 @@ def with_sequence(
             F.when(F.col("_pos") < F.col("_n"), F.col(order)).otherwise(F.col("_next")).alias(next_order)
         )
     return numbered.select(*cols)
+
+
+def payload_ties(row_id: str, payload: list[str]) -> list[Column]:
+    """Tie-breakers after the row id: payload ascending with NULL first.
+
+    That is the order ``max`` over a struct uses, so the last row of a tie
+    here is the row a struct ``max`` picks, and numbering and latest-row
+    aggregation agree even on repeated lines with different payloads.
+    """
+    return [F.col(row_id).asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in payload]]

@@ -32,6 +32,9 @@ from temporal_marts.sources.layouts import require_layout
 
 SPEC = gamelogs.LOGS
 DATE = SPEC.snapshot_date
+# Writers of one date are spread by line, not by file: one file may hold a
+# large share of all rows and must not be written by a single task.
+SPREAD = [SPEC.hash_key, SPEC.row_id, SPEC.load_ts]
 
 
 def _working_copy(spark: SparkSession, tables_dir: str, name: str, label: str, partition_col: str = DATE) -> str:
@@ -70,7 +73,7 @@ def load_snapshot(
     else:
         rows = _no_null_sequence(snapshots.snopit_snapshot(src, SPEC, day, gamelogs.PAYLOAD))
     clear = [day] if src.isEmpty() else []
-    sinks.replace_partitions(spark, rows, target, DATE, clear_values=clear, spread_by=[SPEC.hash_key])
+    sinks.replace_partitions(spark, rows, target, DATE, clear_values=clear, spread_by=SPREAD)
     return sinks.read_stored(spark, target, layout)
 
 
@@ -124,7 +127,7 @@ def backfill_range(
         if kind == "snopit":
             rows = _no_null_sequence(rows)
         empty = [d for d in chunk if earliest is None or d < earliest]
-        sinks.replace_partitions(spark, rows, target, DATE, clear_values=empty, spread_by=[SPEC.hash_key])
+        sinks.replace_partitions(spark, rows, target, DATE, clear_values=empty, spread_by=SPREAD)
         progress.record(name)
         log.info("backfilled %s %s", kind, name)
     stored_layout = layout or (gamelogs.PIT if kind == "pit" else gamelogs.SNOPIT)
