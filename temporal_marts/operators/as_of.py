@@ -88,8 +88,9 @@ def _payload_type(sats: Sequence[Satellite], j: int):
     return df.select(_versioned(df, spec, payload).alias("x")).schema["x"].dataType
 
 
-def _carry_forward(points: DataFrame, n_sats: int, end, grain: str, with_payload: bool) -> DataFrame:
-    """Running state per key from its change points, exploded over grain dates."""
+def _intervals(points: DataFrame, n_sats: int, end, with_payload: bool) -> DataFrame:
+    """Running state per key from its change points: one row per interval
+    ``[_day, _to]`` over which no satellite gains a version for the key."""
     last = as_date(end)
     ordered = Window.partitionBy(KEY).orderBy(DAY)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -103,9 +104,14 @@ def _carry_forward(points: DataFrame, n_sats: int, end, grain: str, with_payload
     totals = points.select(*state)
     # A second projection turns running totals into counts (NULL before the
     # first version) without evaluating each window function twice.
-    carried = totals.select(
+    return totals.select(
         "*", *[F.when(F.col(f"_tot{k}") > 0, F.col(f"_tot{k}")).cast("int").alias(f"_cnt{k}") for k in range(1, n_sats + 1)]
     )
+
+
+def _carry_forward(points: DataFrame, n_sats: int, end, grain: str, with_payload: bool) -> DataFrame:
+    """Running state per key from its change points, exploded over grain dates."""
+    carried = _intervals(points, n_sats, end, with_payload)
     return carried.select(
         "*", F.explode(grain_dates_between(F.col(DAY), F.col("_to"), grain)).alias("_as_of")
     )
@@ -213,14 +219,20 @@ def numbered_satellite(df: DataFrame, spec: SourceSpec, payload: Sequence[str],
     return with_sequence(base, spec.key, "_sec", payload_ties(spec.row_id, keep), out=seq_name)
 
 
-def resolve_pointers(pit: DataFrame, sats: Sequence[Satellite], by: str = "sequence", hash_name: str | None = None) -> DataFrame:
+def resolve_pointers(
+    pit: DataFrame,
+    sats: Sequence[Satellite],
+    by: str = "sequence",
+    hash_name: str | None = None,
+    keep: Sequence[str] = ("as_of",),
+) -> DataFrame:
     """Turn a true PIT table's pointers into business columns.
 
     ``by='sequence'`` joins each satellite, numbered per key, on ``(hash key,
     s{k}_sequence)``; ``by='load_time'`` joins on ``(hash key,
     s{k}_<load_ts>)`` and takes the last row in version order at that second.
-    A NULL pointer gives NULL payload.  Output: ``as_of``, hash key, key, then
-    each satellite's payload columns in order.
+    A NULL pointer gives NULL payload.  Output: the ``keep`` columns (``as_of``
+    by default), hash key, key, then each satellite's payload columns in order.
     """
     spec0 = sats[0][1]
     hash_name = hash_name or spec0.hash_key
@@ -250,11 +262,35 @@ def resolve_pointers(pit: DataFrame, sats: Sequence[Satellite], by: str = "seque
         payload_cols += [f"_p{k}_{c}" for c in payload]
     key_name = spec0.key
     return out.select(
-        "as_of", hash_name, key_name,
+        *keep, hash_name, key_name,
         *[F.col(c).alias(c.split("_", 2)[2]) for c in payload_cols],
     )
 
 
+def resolved_as_of(sats: Sequence[Satellite], start, end, grain: str = "day", by: str = "sequence") -> DataFrame:
+    """True PIT pointers resolved into business columns, one row per key and grain date.
+
+    The same rows as :func:`resolve_pointers` over :func:`as_of_pit`, but each
+    interval of unchanged pointers is resolved once and only then expanded
+    into its dates.  The joins with the satellites see one row per key and
+    change day instead of one per key and date, which on a long calendar of
+    rarely changing keys is most of the difference in shuffle volume.
+    """
+    spec0 = sats[0][1]
+    points = change_points(sats, start, end)
+    intervals = _intervals(points, len(sats), end, with_payload=False)
+    pointers = [F.col(KEY).alias(spec0.key), hash_key(KEY).alias(spec0.hash_key),
+                grain_dates_between(F.col(DAY), F.col("_to"), grain).alias("_dates")]
+    for k, (_, spec, _) in enumerate(sats, 1):
+        pointers.append(F.col(f"_max{k}").alias(f"s{k}_{spec.load_ts}"))
+        pointers.append(F.col(f"_cnt{k}").alias(f"s{k}_sequence"))
+    dated = intervals.select(*pointers)
+    if grain != "day":
+        dated = dated.where(F.size("_dates") > 0)
+    resolved = resolve_pointers(dated, sats, by=by, keep=("_dates",))
+    return resolved.select(F.explode("_dates").alias("as_of"), *[c for c in resolved.columns if c != "_dates"])
+
+
 def refresh_day(previous: DataFrame, sats: Sequence[Satellite], day) -> DataFrame:
     """The PIT rows of ``day`` from the rows of the day before and ``day``'s loads only.
 

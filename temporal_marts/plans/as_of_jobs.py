@@ -36,9 +36,7 @@ def pit_as_of_monthly(spark: SparkSession, tables_dir: str, start=SPAN_START, en
 
 def mart_by_hash_key(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """True PIT pointers resolved by hash key and stored sequence number."""
-    sats = log_satellites(spark, tables_dir)
-    pit = as_of.as_of_pit(sats, start, end)
-    return as_of.resolve_pointers(pit, sats, by="sequence").select(*RESOLVED_COLUMNS)
+    return as_of.resolved_as_of(log_satellites(spark, tables_dir), start, end, by="sequence").select(*RESOLVED_COLUMNS)
 
 
 def mart_without_pit(spark: SparkSession, tables_dir: str, as_of_date=_dt.date(2024, 3, 15)) -> DataFrame:
@@ -50,7 +48,7 @@ def as_of_equivalence_check(spark: SparkSession, tables_dir: str, start=SPAN_STA
     """Per day: rows via resolved PIT pointers, rows straight from the satellites,
     and rows in one answer but not the other (multisets, NULL equal to NULL)."""
     sats = log_satellites(spark, tables_dir)
-    via_pit = as_of.resolve_pointers(as_of.as_of_pit(sats, start, end), sats, by="sequence").select(*RESOLVED_COLUMNS)
+    via_pit = as_of.resolved_as_of(sats, start, end, by="sequence").select(*RESOLVED_COLUMNS)
     direct = as_of.direct_as_of_range(sats, start, end).select(*RESOLVED_COLUMNS)
     tagged = via_pit.select("*", F.lit(1).alias("_side")).unionByName(direct.select("*", F.lit(2).alias("_side")))
     per_row = tagged.groupBy(*RESOLVED_COLUMNS).agg(

@@ -52,6 +52,12 @@ def logs(spark):
     return satellite(spark)
 
 
+@pytest.fixture()
+def odd_logs(spark, odd):
+    """The small log table with NULLs, repeated lines and repeated keys."""
+    return gamelogs.read(spark, odd, "game_logs")
+
+
 def test_hash_key_of_a_name(spark):
     row = spark.range(1).select(F.lower(F.hex(hash_key(F.lit("a.json")))).alias("h")).first()
     assert row.h == "e5ddac5ced73edd7bfed38b88716496e"
@@ -108,6 +114,19 @@ def test_as_of_pit_over_three_days(logs):
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, resolved.collect()))
 
 
+
+def test_interval_resolution_equals_resolving_every_date(logs, odd_logs):
+    """Resolving intervals before expanding dates gives the per-date rows, at every grain."""
+    for frame in (logs, odd_logs):
+        sats = [(frame, SPEC, A_PAYLOAD), (frame, SPEC, B_PAYLOAD)]
+        for grain, end in (("day", dt.date(2024, 3, 31)), ("week", dt.date(2024, 3, 31)), ("month", dt.date(2024, 6, 30))):
+            start = dt.date(2021, 12, 30)
+            per_date = as_of.resolve_pointers(as_of.as_of_pit(sats, start, end, grain=grain), sats)
+            by_interval = as_of.resolved_as_of(sats, start, end, grain=grain).select(*per_date.columns)
+            assert per_date.exceptAll(by_interval).count() == 0
+            assert by_interval.exceptAll(per_date).count() == 0
+            assert by_interval.count() == per_date.count()
+
 def test_effectivity_intervals(spark, logs):
     base = logs.where(F.col("log_file_name").isNotNull() & F.col("load_ltz").isNotNull())
     from temporal_marts.operators.sequence import with_sequence
