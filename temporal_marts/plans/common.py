@@ -37,6 +37,20 @@ def log_satellites(spark: SparkSession, tables_dir: str) -> list[Satellite]:
     ]
 
 
+def spread_thin_input(spark: SparkSession, df: DataFrame, by: list[str]) -> DataFrame:
+    """``df`` hash-partitioned on ``by`` when it arrives in fewer partitions than
+    the session has cores; otherwise ``df`` as it is.
+
+    Full-copy writes run where the source rows are, so a source read as one
+    split (one small file) would be written by one task.  Large sources come
+    in many splits and skip the shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *by)
+
+
 def report_dates_outside(spark: SparkSession, tables_dir: str, cal: DataFrame) -> list[tuple[str, _dt.date]]:
     """Log (and return) stored snapshot dates the calendar lacks.
 

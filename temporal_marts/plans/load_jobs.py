@@ -26,21 +26,22 @@ from temporal_marts.plans.common import (
     log,
     log_satellites,
     report_dates_outside,
+    spread_thin_input,
 )
 from temporal_marts.sources import gamelogs, sinks
 from temporal_marts.sources.layouts import require_layout
 
 SPEC = gamelogs.LOGS
 DATE = SPEC.snapshot_date
-# Writers of one date are spread by line, not by file: one file may hold a
-# large share of all rows and must not be written by a single task.
-SPREAD = [SPEC.hash_key, SPEC.row_id, SPEC.load_ts]
+# A source line: the columns thin inputs are spread on before a full copy.
+LINE = [SPEC.key, SPEC.row_id, SPEC.load_ts]
 
 
 def _working_copy(spark: SparkSession, tables_dir: str, name: str, label: str, partition_col: str = DATE) -> str:
     """Copy a stored table into a fresh working folder, partitioned by date."""
     path = f"{sinks.new_run_dir(spark, label)}/{name}"
-    sinks.copy_table(gamelogs.read(spark, tables_dir, name), path, partition_by=partition_col)
+    stored = spread_thin_input(spark, gamelogs.read(spark, tables_dir, name), LINE)
+    sinks.copy_table(stored, path, partition_by=partition_col)
     return path
 
 
@@ -68,12 +69,13 @@ def load_snapshot(
     day = as_date(snapshot_date)
     layout = gamelogs.PIT if kind == "pit" else gamelogs.SNOPIT
     require_layout(spark.read.parquet(target), layout, f"stored {kind} table at {target}")
+    src = spread_thin_input(spark, src, LINE)
     if kind == "pit":
         rows = snapshots.pit_snapshot(src, SPEC, day, gamelogs.PAYLOAD)
     else:
         rows = _no_null_sequence(snapshots.snopit_snapshot(src, SPEC, day, gamelogs.PAYLOAD))
     clear = [day] if src.isEmpty() else []
-    sinks.replace_partitions(spark, rows, target, DATE, clear_values=clear, spread_by=SPREAD)
+    sinks.replace_partitions(spark, rows, target, DATE, clear_values=clear)
     return sinks.read_stored(spark, target, layout)
 
 
@@ -116,6 +118,7 @@ def backfill_range(
     elif grain == "month":
         days = [d for d in days if (d + _dt.timedelta(days=1)).day == 1]
     earliest = _earliest_load_date(src)
+    src = spread_thin_input(spark, src, LINE)
     progress = sinks.ProgressLog(spark, f"{target}|{kind}|{grain}|{first}|{last}|{chunk_days}")
     done = progress.done()
     for i in range(0, len(days), chunk_days):
@@ -127,7 +130,7 @@ def backfill_range(
         if kind == "snopit":
             rows = _no_null_sequence(rows)
         empty = [d for d in chunk if earliest is None or d < earliest]
-        sinks.replace_partitions(spark, rows, target, DATE, clear_values=empty, spread_by=SPREAD)
+        sinks.replace_partitions(spark, rows, target, DATE, clear_values=empty)
         progress.record(name)
         log.info("backfilled %s %s", kind, name)
     stored_layout = layout or (gamelogs.PIT if kind == "pit" else gamelogs.SNOPIT)

@@ -76,10 +76,19 @@ def replace_partitions(
     partitions that must end up empty: they are overwritten from an empty
     query, which Spark turns into removing their old rows.  Re-running with
     the same input leaves the table unchanged.
+
+    By default rows are written where they are, with no shuffle: each task
+    writes one file per partition value it holds, so a value holding a third
+    of all rows is still written by every task that has some of it.  With
+    ``spread_by`` the rows are first range-partitioned on ``(partition_col,
+    *spread_by)``.  Spark samples the bounds, so each value gets tasks in
+    proportion to its rows and most tasks write a single file.  That is worth
+    a shuffle when every task holds many small values, such as date ranges
+    expanded per key.
     """
+    out = df if not spread_by else df.repartitionByRange(partition_col, *spread_by)
     (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -89,10 +98,6 @@ def replace_partitions(
         clear_partitions(spark, df, path, partition_col, clear)
 
 
-def _writers_per_value(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // 4)
-
-
 def clear_partitions(spark: SparkSession, like: DataFrame, path: str, partition_col: str, values: Iterable) -> None:
     """Empty the given partitions of the table at ``path`` through ``INSERT OVERWRITE``."""
     token = uuid.uuid4().hex[:12]

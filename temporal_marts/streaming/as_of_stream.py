@@ -77,7 +77,7 @@ def upkeep_batch(
     ).select("_bucket", KEY, DAY, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
     rows = pit_from_points(latest, specs, end)
     rows = rows.select("*", _bucket(F.col(specs[0].key)).alias("_bucket"))
-    sinks.replace_partitions(spark, rows, out_path, "_bucket")
+    sinks.replace_partitions(spark, rows, out_path, "_bucket", spread_by=[specs[0].key])
 
 
 AS_OF_COLUMNS = [
