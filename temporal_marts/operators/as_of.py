@@ -325,3 +325,45 @@ def refresh_day(previous: DataFrame, sats: Sequence[Satellite], day) -> DataFram
         cols.append(F.greatest(F.col(load_col), F.col(f"m{k}")).alias(load_col))
         cols.append(F.when(total > 0, total).cast("int").alias(seq_col))
     return merged.select(*cols)
+
+
+def equivalence_by_day(sats: Sequence[Satellite], start, end) -> DataFrame:
+    """Per date in ``[start, end]`` that has rows: rows of the answer resolved
+    through sequence pointers, rows of the direct answer, and rows in one
+    answer but not the other (NULL equal to NULL).
+
+    Both answers are per key and date and change only at change points, so
+    they are compared once per interval: the pointer counts are resolved by
+    sequence number and set against the latest version carried by a running
+    ``max``.  Only the per-interval verdicts are expanded into dates, and
+    they are summed map-side, so no key-by-date row is ever shuffled.
+    """
+    spec0 = sats[0][1]
+    points = change_points(sats, start, end, with_payload=True)
+    intervals = _intervals(points, len(sats), end, with_payload=True)
+    cols = [F.col(KEY).alias(spec0.key), hash_key(KEY).alias(spec0.hash_key),
+            F.size(grain_dates_between(F.col(DAY), F.col("_to"), "day")).alias("_days"),
+            F.col(DAY).alias("_from")]
+    direct: list[str] = []
+    for k, (_, spec, payload) in enumerate(sats, 1):
+        cols.append(F.col(f"_cnt{k}").alias(f"s{k}_sequence"))
+        for c in payload:
+            cols.append(F.col(f"_ver{k}.{c}").alias(f"_direct{k}_{c}"))
+            direct.append(f"_direct{k}_{c}")
+    resolved = resolve_pointers(intervals.select(*cols), sats, by="sequence", keep=("_from", "_days", *direct))
+    same = F.lit(True)
+    for k, (_, _, payload) in enumerate(sats, 1):
+        for c in payload:
+            same = same & F.col(c).eqNullSafe(F.col(f"_direct{k}_{c}"))
+    verdicts = resolved.select(
+        "_from", "_days", F.when(same, F.lit(0)).otherwise(F.lit(2)).alias("_mismatch")
+    ).where(F.col("_days") > 0)
+    per_day = verdicts.select(
+        F.explode(F.sequence(F.col("_from"), F.date_add(F.col("_from"), F.col("_days") - 1))).alias("as_of"),
+        "_mismatch",
+    )
+    return per_day.groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("rows_via_pit"),
+        F.count(F.lit(1)).alias("rows_direct"),
+        F.sum("_mismatch").cast("bigint").alias("mismatched_rows"),
+    )

@@ -39,6 +39,12 @@ def mart_by_hash_key(spark: SparkSession, tables_dir: str, start=SPAN_START, end
     return as_of.resolved_as_of(log_satellites(spark, tables_dir), start, end, by="sequence").select(*RESOLVED_COLUMNS)
 
 
+def mart_by_load_time(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """True PIT pointers resolved by hash key and load second: the last line of
+    that second in version order, with no sequence numbers involved."""
+    return as_of.resolved_as_of(log_satellites(spark, tables_dir), start, end, by="load_time").select(*RESOLVED_COLUMNS)
+
+
 def mart_without_pit(spark: SparkSession, tables_dir: str, as_of_date=_dt.date(2024, 3, 15)) -> DataFrame:
     """One date's as-of answer straight from the satellites, without a PIT table."""
     return as_of.direct_as_of(log_satellites(spark, tables_dir), as_of_date).select(*RESOLVED_COLUMNS)
@@ -46,19 +52,8 @@ def mart_without_pit(spark: SparkSession, tables_dir: str, as_of_date=_dt.date(2
 
 def as_of_equivalence_check(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Per day: rows via resolved PIT pointers, rows straight from the satellites,
-    and rows in one answer but not the other (multisets, NULL equal to NULL)."""
-    sats = log_satellites(spark, tables_dir)
-    via_pit = as_of.resolved_as_of(sats, start, end, by="sequence").select(*RESOLVED_COLUMNS)
-    direct = as_of.direct_as_of_range(sats, start, end).select(*RESOLVED_COLUMNS)
-    tagged = via_pit.select("*", F.lit(1).alias("_side")).unionByName(direct.select("*", F.lit(2).alias("_side")))
-    per_row = tagged.groupBy(*RESOLVED_COLUMNS).agg(
-        F.count_if(F.col("_side") == 1).alias("_a"), F.count_if(F.col("_side") == 2).alias("_b")
-    )
-    per_day = per_row.groupBy("as_of").agg(
-        F.sum("_a").cast("bigint").alias("rows_via_pit"),
-        F.sum("_b").cast("bigint").alias("rows_direct"),
-        F.sum(F.abs(F.col("_a") - F.col("_b"))).cast("bigint").alias("mismatched_rows"),
-    )
+    and rows in one answer but not the other (NULL equal to NULL)."""
+    per_day = as_of.equivalence_by_day(log_satellites(spark, tables_dir), start, end)
     days = spark.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("as_of"))
     return days.join(per_day, on="as_of", how="left").select(
         "as_of",
