@@ -21,6 +21,7 @@ from temporal_marts.operators.as_of import as_of_pit, refresh_day
 from temporal_marts.plans.common import (
     CALENDAR_DAYS,
     CALENDAR_START,
+    SPAN_END,
     SPAN_START,
     default_calendar,
     log,
@@ -348,6 +349,47 @@ def refresh_as_of_table(spark: SparkSession, tables_dir: str, target: str, day,
     return sinks.read_stored(spark, target, AS_OF_LAYOUT).where(F.col("as_of") == F.lit(d))
 
 
+def pit_as_of_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    start=SPAN_START,
+    end=SPAN_END,
+    target: str | None = None,
+    chunk_days: int = 14,
+) -> DataFrame:
+    """Build and store the true PIT table over ``[start, end]``, partitioned by date.
+
+    Dates are built in chunks of ``chunk_days``.  A chunk is the as-of table of
+    its own dates (rows loaded earlier count from its first date), so chunks
+    need nothing from each other.  Each is written as a partition replacement
+    and then recorded in a progress log, so a restart skips finished chunks
+    and redoes at most the one in flight.  Dates before the first load have
+    no rows and are cleared.
+    """
+    target = target or f"{sinks.new_run_dir(spark, 'pit_as_of_backfill')}/pit_as_of"
+    first, last = as_date(start), as_date(end)
+    sats = log_satellites(spark, tables_dir)
+    firsts = None
+    for df, spec, _ in sats:
+        one = df.where(F.col(spec.key).isNotNull()).select(F.min(spec.load_ts).alias("m"))
+        firsts = one if firsts is None else firsts.unionByName(one)
+    earliest = firsts.agg(F.min("m").alias("m")).select(utc_date("m").alias("d")).first().d
+    progress = sinks.ProgressLog(spark, f"{target}|as_of|{first}|{last}|{chunk_days}")
+    done = progress.done()
+    day = first
+    while day <= last:
+        stop = min(day + _dt.timedelta(days=chunk_days - 1), last)
+        name = f"{day}..{stop}"
+        if name not in done:
+            rows = as_of_pit(sats, day, stop)
+            empty = [d for d in date_range(day, stop) if earliest is None or d < earliest]
+            sinks.replace_partitions(spark, rows, target, "as_of", clear_values=empty, spread_by=[SPEC.key])
+            progress.record(name)
+            log.info("built true PIT dates %s", name)
+        day = stop + _dt.timedelta(days=1)
+    return sinks.read_stored(spark, target, AS_OF_LAYOUT)
+
+
 def pit_as_of_daily_refresh(
     spark: SparkSession, tables_dir: str, day=_dt.date(2024, 3, 31), target: str | None = None
 ) -> DataFrame:

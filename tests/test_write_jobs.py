@@ -94,6 +94,30 @@ def test_restart_after_stop_equals_uninterrupted_backfill(spark, sf001, monkeypa
     assert _rows(load_jobs.snapshot_refresh(spark, sf001, target=target)) == expected
 
 
+
+def test_as_of_backfill_equals_one_pass_and_survives_a_stop(spark, sf001, monkeypatch):
+    from temporal_marts.plans.reference_sql import load
+    from tests.compare import assert_same, duck
+
+    whole = load_jobs.pit_as_of_backfill(spark, sf001, target=_fresh(spark, "asof_whole"), chunk_days=10)
+    assert_same(whole, duck(sf001), load("pit_as_of"))
+
+    target = _fresh(spark, "asof_stopped")
+    real = sinks.ProgressLog.record
+    calls = {"n": 0}
+
+    def stop_after_three(self, chunk):
+        calls["n"] += 1
+        if calls["n"] > 3:
+            raise RuntimeError("stopped")  # made up for the test: a job killed mid-run
+        real(self, chunk)
+
+    monkeypatch.setattr(sinks.ProgressLog, "record", stop_after_three)
+    with pytest.raises(RuntimeError):
+        load_jobs.pit_as_of_backfill(spark, sf001, target=target, chunk_days=10)
+    monkeypatch.setattr(sinks.ProgressLog, "record", real)
+    assert _rows(load_jobs.pit_as_of_backfill(spark, sf001, target=target, chunk_days=10)) == _rows(whole)
+
 def test_ingest_rerun_appends_nothing(spark, sf001):
     sat = _fresh(spark, "sat")
     from temporal_marts.sources import gamelogs
