@@ -335,7 +335,7 @@ def equivalence_by_day(sats: Sequence[Satellite], start, end) -> DataFrame:
     Both answers are per key and date and change only at change points, so
     they are compared once per interval: the pointer counts are resolved by
     sequence number and set against the latest version carried by a running
-    ``max``.  Only the per-interval verdicts are expanded into dates, and
+    ``max``.  Only the per-interval outcomes are expanded into dates, and
     they are summed map-side, so no key-by-date row is ever shuffled.
     """
     spec0 = sats[0][1]
@@ -355,10 +355,10 @@ def equivalence_by_day(sats: Sequence[Satellite], start, end) -> DataFrame:
     for k, (_, _, payload) in enumerate(sats, 1):
         for c in payload:
             same = same & F.col(c).eqNullSafe(F.col(f"_direct{k}_{c}"))
-    verdicts = resolved.select(
+    outcomes = resolved.select(
         "_from", "_days", F.when(same, F.lit(0)).otherwise(F.lit(2)).alias("_mismatch")
     ).where(F.col("_days") > 0)
-    per_day = verdicts.select(
+    per_day = outcomes.select(
         F.explode(F.sequence(F.col("_from"), F.date_add(F.col("_from"), F.col("_days") - 1))).alias("as_of"),
         "_mismatch",
     )
