@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from temporal_marts.llm.common import read
+from temporal_marts.llm.common import WORD, read, word_count
 from temporal_marts.llm.mixing import mix
 from temporal_marts.llm.quality_rules import judge_quality
 from temporal_marts.llm.sharding import shard
 from temporal_marts.llm.simhash import near_duplicates
-from temporal_marts.llm.substring_dedup import drop_repeats
+from temporal_marts.llm.substring_dedup import changed_texts
 from temporal_marts.llm.url_filter import filter_urls
 
 SHARDS = 40
@@ -54,6 +54,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and what is left."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return drop_repeats(docs, min_words=50, only_digest=True).select(
-        "doc_id", "repeats.n_words", "repeats.n_removed", "repeats.kept_sha256"
+    digest = lambda text: F.sha2(F.array_join(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), " "), 256)
+    body = F.coalesce("text", F.lit(""))
+    changed = changed_texts(docs, min_words=50).select(
+        F.col("document").alias("doc_id"), "text_hash", "n_removed", digest(F.col("kept")).alias("kept_sha256")
+    )
+    whole = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("n_words"), digest(body).alias("sha256")
+    )
+    return whole.join(changed, ["doc_id", "text_hash"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256")
     )

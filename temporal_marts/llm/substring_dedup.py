@@ -13,15 +13,14 @@ very common text costs one comparison.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from temporal_marts.llm.common import checkpointed
+from temporal_marts.llm.common import checkpointed, stored_tables, word_count
 from temporal_marts.llm.word_hashes import hash_runs, hash_words, word_spans
 
 SEED_WORDS = 12
@@ -38,19 +37,17 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:])
 
 
-def seeds(words: np.ndarray, min_words: int) -> np.ndarray:
-    """Distinct hashes of the winnowed runs: the least one of every passage of ``min_words``."""
+def passage_seeds(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The seed of every passage of ``min_words``: the least hash among its runs of ``SEED_WORDS``."""
     runs = hash_runs(words, SEED_WORDS)
     width = min_words - SEED_WORDS + 1
-    if len(runs) < width:
-        return runs[:0]
-    return np.unique(_sliding(runs, width, np.minimum))
+    return _sliding(runs, width, np.minimum) if len(runs) >= width else runs[:0]
 
 
 def _seed_rows(min_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [seeds(hash_words(t), min_words) for t in batch["body"]]
+            found = [np.unique(passage_seeds(hash_words(t), min_words)) for t in batch["body"]]
             yield pd.DataFrame(
                 {
                     "seed": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
@@ -62,132 +59,125 @@ def _seed_rows(min_words: int):
 
 
 def _passages(min_words: int):
-    """Hashes of the passages around the shared seeds of each document."""
+    """Hashes of the passages around the shared seeds of each text.
+
+    A passage whose seed was first picked in this very document cannot occur in
+    an earlier one.  It is listed for later documents only, with ``start`` -1.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for body, shared in zip(batch["body"], batch["seeds"]):
+            parts = []
+            for document, text_hash, body, shared, own in batch.itertuples(index=False):
                 words = hash_words(body)
-                at = np.flatnonzero(np.isin(hash_runs(words, SEED_WORDS), np.asarray(shared, np.int64).view(np.uint64)))
-                edges = np.zeros(len(words) + 2, np.int64)
-                np.add.at(edges, np.maximum(at - (min_words - SEED_WORDS), 0), 1)
-                np.add.at(edges, at + 1, -1)
-                starts = np.flatnonzero(np.cumsum(edges)[: len(words) - min_words + 1])
-                check = hash_runs(words, min_words, CHECK)[starts] >> np.uint64(32)
-                found.append((starts.astype(np.int32), hash_runs(words, min_words)[starts], check.astype(np.uint32)))
-            starts, passages, checks = map(np.concatenate, zip(*found)) if found else [np.empty(0, np.int32)] * 3
-            lengths = [len(x[0]) for x in found]
-            yield pd.DataFrame(
-                {
-                    "passage": passages.view(np.int64) if found else passages,
-                    "check": checks.view(np.int32),
-                    "document": np.repeat(batch["document"].to_numpy(), lengths),
-                    "text_hash": np.repeat(batch["text_hash"].to_numpy(), lengths),
-                    "start": starts,
-                }
-            )
+                least = passage_seeds(words, min_words).view(np.int64)
+                starts = np.flatnonzero(np.isin(least, shared))
+                part = pd.DataFrame(
+                    {
+                        "passage": hash_runs(words, min_words)[starts].view(np.int64),
+                        "check": (hash_runs(words, min_words, CHECK)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                    }
+                )
+                part["document"], part["text_hash"] = document, text_hash
+                part["start"] = np.where(np.isin(least[starts], own), -1, starts)
+                parts.append(part)
+            if parts:
+                yield pd.concat(parts)
 
     return run
 
 
-def find_repeats(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``document``, ``text_hash``, ``whole`` and ``starts`` for documents that repeat an earlier one.
-
-    ``starts`` has the first words of all passages of ``min_words`` that also
-    occur in a document with a smaller id; ``whole`` marks copies of a whole text.
+def _cut(min_words: int):
+    @F.pandas_udf("n_removed long, kept string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        out = []
+        for body, starts in zip(texts, found):
+            data = body.encode("utf-8", "replace")
+            begin, _ = word_spans(np.frombuffer(data, np.uint8))
+            edges = np.zeros(len(begin) + 1, np.int64)
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, np.asarray(starts, np.int64) + min_words, -1)
+            gone = np.cumsum(edges)[:-1] > 0
+            # A maximal repeat goes with the white space after it.
+            turns = np.flatnonzero(np.diff(np.r_[False, gone, False]))
+            bounds = [0, *np.r_[begin, len(data)][turns].tolist(), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+            out.append((int(gone.sum()), kept.decode("utf-8")))
+        return pd.DataFrame(out, columns=["n_removed", "kept"])
+
+    return cut
+
+
+def changed_texts(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``document``, ``text_hash``, ``n_removed`` and ``kept`` for the texts that repeat an earlier one.
+
+    A word goes if any passage of ``min_words`` that covers it also occurs in a
+    document with a smaller id; white space between kept words stays.  Texts
+    that lose nothing are not listed, nor are NULL texts and rows without an id.
     """
     source = docs.filter(F.col(id_column).isNotNull() & F.col(text).isNotNull()).select(
         F.col(id_column).alias("document"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body")
     )
-    texts = checkpointed(source.select("document", "text_hash", F.octet_length("body").alias("length")))
+    texts = checkpointed(
+        source.select("document", "text_hash", F.octet_length("body").alias("length"), word_count(F.col("body")).alias("n_words"))
+    )
     first = texts.groupBy("text_hash", "length").agg(F.min("document").alias("first"))
     copies = (
-        texts.join(first, ["text_hash", "length"])
+        texts.filter(F.col("n_words") >= min_words)
+        .join(first, ["text_hash", "length"])
         .filter("document > first")
-        .select("document", "text_hash", F.lit(True).alias("whole"), F.array().cast("array<int>").alias("starts"))
+        .select("document", "text_hash", F.col("n_words").alias("n_removed"), F.lit("").alias("kept"))
         .distinct()
     )
-    rows = checkpointed(source.select("body", "text_hash").mapInPandas(_seed_rows(min_words), "seed long, text_hash long"))
-    shared = (
-        rows.groupBy("seed").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).filter("low != high")
-    )
-    marked = (
-        rows.join(shared.select("seed"), "seed")
-        .groupBy("text_hash")
-        .agg(F.collect_set("seed").alias("seeds"))
-        .join(first, "text_hash")
-        .select(F.col("first").alias("document"), "text_hash", "seeds")
-    )
-    passages = checkpointed(
-        source.join(checkpointed(marked), ["document", "text_hash"])
-        .select("document", "text_hash", "body", "seeds")
-        .mapInPandas(_passages(min_words), "passage long, check int, document long, text_hash long, start int")
-    )
-    owners = passages.groupBy("passage", "check").agg(F.min("document").alias("owner"))
-    repeats = (
-        passages.join(owners, ["passage", "check"])
-        .filter("owner < document")
-        .groupBy("document", "text_hash")
-        .agg(F.lit(False).alias("whole"), F.collect_set("start").alias("starts"))
-    )
-    return copies.union(repeats)
-
-
-def repeated_words(n_words: int, whole: bool | None, starts: np.ndarray | None, min_words: int) -> np.ndarray:
-    """Which words of a text its repeats cover."""
-    if whole:
-        return np.full(n_words, n_words >= min_words)
-    edges = np.zeros(n_words + 1, np.int64)
-    if starts is not None:
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, np.asarray(starts, np.int64) + min_words, -1)
-    return np.cumsum(edges)[:n_words] > 0
-
-
-def drop_repeats(
-    docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text: str = "text", only_digest: bool = False
-) -> DataFrame:
-    """``docs`` with a struct ``repeats``: ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept``.
-
-    ``kept`` is the text without its repeated words; white space between kept
-    words stays as it was.  ``kept_sha256`` is the digest of the kept words
-    joined by single spaces.  With ``only_digest`` the text itself is left out.
-    A NULL text has no words and stays NULL.  A document without an id keeps
-    everything, as do repeated rows of one id towards each other.
+    with stored_tables(docs.sparkSession) as store:
+        rows = store(source.select("body", "text_hash").mapInPandas(_seed_rows(min_words), "seed long, text_hash long"), "seeds")
+        shared = (
+            rows.groupBy("seed").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).filter("low != high")
+        )
+        held = store(rows.join(shared.select("seed"), "seed").distinct().join(first, "text_hash"), "shared_seeds")
+        earliest = held.groupBy("seed").agg(F.min("first").alias("earliest"))
+        marked = (
+            held.join(earliest, "seed")
+            .groupBy(F.col("first").alias("document"), "text_hash")
+            .agg(
+                F.collect_list("seed").alias("seeds"),
+                F.collect_list(F.when(F.col("first") == F.col("earliest"), F.col("seed"))).alias("own"),
+            )
+        )
+        # A fifth or so of all texts; the rest is not looked at again.
+        candidates = store(
+            source.join(marked, ["document", "text_hash"]).select("document", "text_hash", "body", "seeds", "own"), "candidates"
+        )
+        passages = store(
+            candidates.mapInPandas(_passages(min_words), "passage long, check int, document long, text_hash long, start int"),
+            "passages",
+        )
+        owners = passages.groupBy("passage", "check").agg(F.min("document").alias("owner"))
+        repeats = (
+            passages.filter("start >= 0")
+            .join(owners, ["passage", "check"])
+            .filter("owner < document")
+            .groupBy("document", "text_hash")
+            .agg(F.collect_set("start").alias("starts"))
+        )
+        shorter = (
+            candidates.select("document", "text_hash", "body")
+            .join(repeats, ["document", "text_hash"])
+            .select("document", "text_hash", _cut(min_words)("body", "starts").alias("cut"))
+            .select("document", "text_hash", "cut.*")
+        )
+        return checkpointed(copies.union(shorter.dropDuplicates(["document", "text_hash"])))
+
+
+def drop_repeats(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the repeated passages cut out of ``text``; see ``changed_texts``.
+
+    All rows and columns stay.  A text whose every word repeats becomes empty.
     """
-
-    @F.pandas_udf("n_words long, n_removed long, kept_sha256 string, kept string")
-    def cut(texts: pd.Series, whole: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        out = []
-        for body, all_of_it, found in zip(texts, whole, starts):
-            data = (body or "").encode("utf-8", "replace")
-            begin, end = word_spans(np.frombuffer(data, np.uint8))
-            gone = repeated_words(len(begin), all_of_it, found, min_words)
-            words = data.split()
-            kept = words
-            if gone.any():
-                kept = [words[i] for i in np.flatnonzero(~gone)]
-            digest = hashlib.sha256(b" ".join(kept)).hexdigest()
-            rest = body
-            if only_digest:
-                rest = None
-            elif gone.any():
-                # A removed run goes with the white space after it.
-                turns = np.flatnonzero(np.diff(np.r_[False, gone, False]))
-                bounds = np.r_[begin, len(data)]
-                cuts = [0, *bounds[turns].tolist(), len(data)]
-                rest = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode("utf-8")
-            out.append((len(words), int(gone.sum()), digest, rest))
-        return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_sha256", "kept"])
-
-    found = find_repeats(docs, min_words, id_column, text).select(
-        F.col("document").alias("_document"), F.col("text_hash").alias("_hash"), "whole", "starts"
+    changed = changed_texts(docs, min_words, id_column, text).select(
+        F.col("document").alias("_document"), F.col("text_hash").alias("_hash"), F.col("kept").alias("_kept")
     )
-    at = (F.col(id_column) == F.col("_document")) & (F.xxhash64(text) == F.col("_hash"))
-    names = [F.col(f"_docs.`{c}`") for c in docs.columns]
-    return (
-        docs.alias("_docs")
-        .join(found.withColumnsRenamed({"whole": "_whole", "starts": "_starts"}), at, "left")
-        .select(*names, cut(F.col(f"_docs.`{text}`"), "_whole", "_starts").alias("repeats"))
+    same = (F.col(id_column) == F.col("_document")) & (F.xxhash64(text) == F.col("_hash"))
+    return docs.join(changed, same, "left").select(
+        *(F.coalesce("_kept", text).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns)
     )
