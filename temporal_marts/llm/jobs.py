@@ -12,6 +12,7 @@ from temporal_marts.llm.sharding import shard
 from temporal_marts.llm.simhash import near_duplicates
 from temporal_marts.llm.substring_dedup import changed_texts
 from temporal_marts.llm.url_filter import filter_urls
+from temporal_marts.llm.vector_search import top_k
 
 SHARDS = 40
 
@@ -65,3 +66,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whole.join(changed, ["doc_id", "text_hash"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
