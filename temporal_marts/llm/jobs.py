@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from temporal_marts.llm.common import WORD, read, word_count
+from temporal_marts.llm import language_id, toxicity
+from temporal_marts.llm.common import WORD, id_bucket, read, word_count
 from temporal_marts.llm.mixing import mix
+from temporal_marts.llm.pieces import load_vocabulary
 from temporal_marts.llm.quality_rules import judge_quality
 from temporal_marts.llm.sharding import shard
 from temporal_marts.llm.simhash import near_duplicates
@@ -72,3 +74,24 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = read(spark, tables_dir, "embeddings")
     return top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from learning."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_bucket(F.col("doc_id"), 5) == 0
+    labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out)
+    model = toxicity.learn(docs.join(labels, "doc_id"))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = id_bucket(F.col("doc_id"), 4) == 2
+    model = language_id.learn(docs.filter(~held_out), load_vocabulary())
+    return docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
+    )
