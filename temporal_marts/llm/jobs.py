@@ -10,6 +10,7 @@ from temporal_marts.llm.common import WORD, id_bucket, read, word_count
 from temporal_marts.llm.mixing import mix
 from temporal_marts.llm.pieces import load_vocabulary
 from temporal_marts.llm.quality_rules import judge_quality
+from temporal_marts.llm.sentencepiece_codec import decode, encode
 from temporal_marts.llm.sharding import shard
 from temporal_marts.llm.simhash import near_duplicates
 from temporal_marts.llm.substring_dedup import changed_texts
@@ -95,3 +96,15 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found")).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
     )
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to the very same text."""
+    vocabulary = load_vocabulary()
+    encoded = encode(read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").alias("n_tokens"),
+        decode(F.col("token_ids"), vocabulary).eqNullSafe(F.col("text")).alias("decodes"),
+        "token_ids",
+    )

@@ -19,54 +19,16 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from temporal_marts.llm.common import checkpointed
-from temporal_marts.llm.pieces import SPACE, Vocabulary
+from temporal_marts.llm.pieces import SPACE, PieceTrie, Vocabulary
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST = 32
 WORDS_AT_ONCE = 20_000
-LETTER_BITS = 21
 # Price of a letter that no piece stands for, alike in all languages.
 UNLISTED = 1e-9
 
 
-class PieceTrie:
-    """The vocabulary's pieces as sorted steps, so that many places in a text are followed at once."""
-
-    def __init__(self, pieces: dict[str, int]):
-        nodes, ends = {"": 0}, {}
-        steps: dict[int, int] = {}
-        for piece, number in pieces.items():
-            for i, letter in enumerate(piece):
-                before, after = piece[:i], piece[: i + 1]
-                if after not in nodes:
-                    nodes[after] = len(nodes)
-                    steps[(nodes[before] << LETTER_BITS) | ord(letter)] = nodes[after]
-            ends[nodes[piece]] = number
-        self.keys = np.array(sorted(steps), np.int64)
-        self.after = np.array([steps[k] for k in self.keys.tolist()], np.int64)
-        self.piece = np.full(len(nodes), -1, np.int32)
-        self.piece[list(ends)] = list(ends.values())
-
-    def edges(self, letters: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and number of every piece found in ``letters`` that ends by the place's ``stops``."""
-        at, node = np.arange(len(letters)), np.zeros(len(letters), np.int64)
-        found = []
-        length = 0
-        while len(at):
-            step = (node << LETTER_BITS) | letters[at + length]
-            where = np.minimum(np.searchsorted(self.keys, step), len(self.keys) - 1)
-            on = self.keys[where] == step
-            at, node = at[on], self.after[where[on]]
-            length += 1
-            piece = self.piece[node]
-            hit = piece >= 0
-            found.append((at[hit], at[hit] + length, piece[hit]))
-            on = at + length < stops[at]
-            at, node = at[on], node[on]
-        return tuple(map(np.concatenate, zip(*found))) if found else (at, at, at.astype(np.int32))
-
-
 class Lattice:
     """All segmentations of a batch of words.  Any single letter may stand for an unlisted piece."""
 
