@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temporal_marts.llm import language_id
-from temporal_marts.llm.common import WORD, checkpointed, read, stored_tables
+from temporal_marts.llm.common import WORD, checkpointed, read, small_batches, stored_tables
 from temporal_marts.llm.mixing import mixed_documents
 from temporal_marts.llm.pieces import load_vocabulary
 from temporal_marts.llm.sentencepiece_codec import encode
@@ -21,6 +21,7 @@ from temporal_marts.llm.substring_dedup import drop_repeats
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without letters or without a clear language; fills in a missing ``lang``."""
+    small_batches(spark)
     model = language_id.learn(docs, load_vocabulary())
     clear = (F.col("_found.language") != language_id.UNKNOWN) & (F.col("_found.score") >= 0.5)
     names = [F.coalesce("lang", "_found.language").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns]
@@ -32,6 +33,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Rows without an id are only compared as whole texts.
     """
+    small_batches(spark)
     groups = near_duplicates(docs, shingle=4, distance=4)
     copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
     return (
@@ -44,6 +46,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of 50 words or more that an earlier document has; drops documents with nothing left."""
+    small_batches(spark)
     return drop_repeats(docs, min_words=50).filter(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -54,6 +57,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The SentencePiece ids of each document."""
+    small_batches(spark)
     return encode(docs.select("doc_id", "lang", "source", "text"), load_vocabulary()).drop("text")
 
 

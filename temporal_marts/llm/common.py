@@ -61,6 +61,15 @@ def stored_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python workers in batches of ``rows``, for the rest of the session.
+
+    The default of 10,000 suits narrow rows; with whole texts it multiplies the
+    memory that every worker holds.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

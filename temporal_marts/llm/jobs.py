@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temporal_marts.llm import language_id, toxicity
-from temporal_marts.llm.common import WORD, id_bucket, read, word_count
+from temporal_marts.llm.common import WORD, id_bucket, read, small_batches, word_count
 from temporal_marts.llm.mixing import mix
 from temporal_marts.llm.pieces import load_vocabulary
 from temporal_marts.llm.quality_rules import judge_quality
@@ -52,11 +52,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
+    small_batches(spark)
     return near_duplicates(read(spark, tables_dir, "documents"), shingle=4, distance=4)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and what is left."""
+    small_batches(spark)
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     digest = lambda text: F.sha2(F.array_join(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), " "), 256)
     body = F.coalesce("text", F.lit(""))
@@ -79,6 +81,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out from learning."""
+    small_batches(spark)
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = id_bucket(F.col("doc_id"), 5) == 0
     labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out)
@@ -90,6 +93,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document; a quarter of them is held out from learning."""
+    small_batches(spark)
     docs = read(spark, tables_dir, "documents")
     held_out = id_bucket(F.col("doc_id"), 4) == 2
     model = language_id.learn(docs.filter(~held_out), load_vocabulary())
@@ -100,6 +104,7 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to the very same text."""
+    small_batches(spark)
     vocabulary = load_vocabulary()
     encoded = encode(read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
     return encoded.select(

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from temporal_marts.llm.pieces import SPACE, PieceTrie, Vocabulary
 
 CHUNK = 1 << 15
-PARTS_AT_ONCE = 20_000
-LETTERS_AT_ONCE = 2_000_000
+PARTS_AT_ONCE = 10_000
+LETTERS_AT_ONCE = 1_000_000
 UNLISTED_PENALTY = 10
 
 
