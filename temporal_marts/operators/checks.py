@@ -181,11 +181,14 @@ def mart_fanout(pit: DataFrame, sat_a: DataFrame, sat_b: DataFrame, spec: Source
     ab = a.join(b, on=[spec.key, "_sec"], how="inner")
     groups = p.join(ab, on=[spec.key, "_sec"], how="left")
     product = F.coalesce(F.col("_p") * F.col("_a") * F.col("_b"), F.lit(0))
-    return groups.groupBy(spec.snapshot_date).agg(
+    per_date = groups.groupBy(spec.snapshot_date).agg(
         F.sum(product).cast("bigint").alias("predicted_rows"),
         F.max(product).cast("bigint").alias("largest_group"),
         F.count_if(product > F.col("_p")).cast("bigint").alias("fanout_groups"),
     )
+    # A date whose pointers all lack a key or load time still gets its row.
+    dates = pit.select(spec.snapshot_date).where(F.col(spec.snapshot_date).isNotNull()).distinct()
+    return dates.join(per_date, spec.snapshot_date, "left").fillna(0)
 
 
 def mart_counts(

@@ -43,9 +43,12 @@ def parse_staged(stage: DataFrame, raw_col: str = "raw_line") -> DataFrame:
     ``bad_event_time`` (wrong form or impossible date/time).
     """
     text = F.regexp_replace(F.col(raw_col), _EDGE_SPACE, "")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # The parser ignores what follows the first value, so the line is followed by
+    # its own digest: only a line that is one value leaves the digest second.
+    digest = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    single = wrapped.isNotNull() & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
     is_object = text.startswith("{") & text.endswith("}") & single & obj.isNotNull()
     parsed = stage.select("*", obj.alias("_obj"), is_object.alias("_is_object"))
     ts_text = _string_field(F.col("_obj"), "datetime_iso8601")

@@ -134,6 +134,7 @@ def backfill_range(
         sinks.replace_partitions(spark, rows, target, DATE, clear_values=empty)
         progress.record(name)
         log.info("backfilled %s %s", kind, name)
+    progress.finish()
     stored_layout = layout or (gamelogs.PIT if kind == "pit" else gamelogs.SNOPIT)
     return sinks.read_stored(spark, target, stored_layout)
 
@@ -267,13 +268,15 @@ def refresh_audit(
     refreshed_at=_dt.datetime(2024, 4, 1, 6, 0, 0, tzinfo=_dt.timezone.utc),
     audit_table: str | None = None,
 ) -> DataFrame:
-    """Append per-date rows, entities and latest load time of the PIT table to an audit table."""
+    """Append per-date rows, entities and latest load time of the PIT table to an audit table.
+
+    Returns the rows of this run only, whatever the table held before.
+    """
     audit_table = audit_table or f"{sinks.new_run_dir(spark, 'refresh_audit')}/audit"
     stamp = checks.instant_literal(refreshed_at)
     rows = checks.refresh_audit(gamelogs.read(spark, tables_dir, "pit_snapshots"), SPEC, "pit_snapshots", stamp)
     rows.write.mode("append").parquet(audit_table)
-    written = spark.read.parquet(audit_table)
-    return written.where((F.col("table_name") == "pit_snapshots") & (F.col("refreshed_at") == stamp))
+    return rows
 
 
 def build_calendar_table(
@@ -387,6 +390,7 @@ def pit_as_of_backfill(
             progress.record(name)
             log.info("built true PIT dates %s", name)
         day = stop + _dt.timedelta(days=1)
+    progress.finish()
     return sinks.read_stored(spark, target, AS_OF_LAYOUT)
 
 

@@ -127,14 +127,17 @@ def clear_partitions(spark: SparkSession, like: DataFrame, path: str, partition_
 
 
 class ProgressLog:
-    """Which chunks of a restartable job are done, kept as a small Parquet table.
+    """Which chunks of a job's current run are done, kept as a small Parquet table.
 
     A job writes a chunk, then records it.  After a stop, a restart with the
     same ``job_key`` skips recorded chunks and redoes at most the chunk that
     was in flight -- which is safe because every chunk write is a partition
-    replacement.
+    replacement.  ``finish`` ends the run: the next call with the same key
+    starts afresh, so it picks up whatever has arrived since.
     """
 
+    FINISHED = "finished"
+
     def __init__(self, spark: SparkSession, job_key: str):
         import hashlib
 
@@ -144,12 +147,16 @@ class ProgressLog:
 
     def done(self) -> set[str]:
         try:
-            rows = self.spark.read.parquet(self.path).select("chunk").distinct().collect()
+            rows = self.spark.read.parquet(self.path).select("chunk", F.unix_micros("done_at").alias("at")).collect()
         except Exception as exc:  # no chunk recorded yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return set()
             raise
-        return {r.chunk for r in rows}
+        ended = max((r["at"] for r in rows if r.chunk == self.FINISHED), default=-1)
+        return {r.chunk for r in rows if r["at"] > ended}
+
+    def finish(self) -> None:
+        self.record(self.FINISHED)
 
     def record(self, chunk: str) -> None:
         (
