@@ -138,7 +138,8 @@ class LanguageModel:
                 settle()
                 yield pd.DataFrame(out, columns=["language", "score"])
 
-        return of(text)
+        # Keeps a filter on the result from running the prediction a second time.
+        return of.asNondeterministic()(text)
 
 
 def learn(

@@ -113,7 +113,7 @@ def text_features(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
 
 
 def _shares(counts: str, total: Column) -> Column:
-    return F.transform(counts, lambda n: n / total)
+    return F.transform(counts, lambda n: n / F.greatest(total, F.lit(1)))
 
 
 def distance(p: str, q: str) -> Column:
@@ -182,8 +182,9 @@ def judge_quality(
         .withColumn("character_distance", F.when(~F.col("base_failed"), distance("character_shares", "character_reference")))
         .withColumn("word_distance", F.when(~F.col("base_failed"), distance("word_shares", "word_reference")))
     )
-    close = (F.col("character_distance") <= limits.max_character_distance + limits.slack / F.col("n_words")) & (
-        F.col("word_distance") <= limits.max_word_distance + limits.slack / F.col("n_words")
+    room = limits.slack / F.greatest("n_words", F.lit(1))
+    close = (F.col("character_distance") <= limits.max_character_distance + room) & (
+        F.col("word_distance") <= limits.max_word_distance + room
     )
     return judged.select(
         F.col("document").alias(id_column),
