@@ -1,8 +1,7 @@
 """Calendar dimension, fiscal extension and the grain dates used by cuts.
 
 The calendar is generated by ``spark.range`` and built-in date functions, so
-its size is exactly the number of days asked for; it is safe to broadcast
-behind :data:`MAX_BROADCAST_DAYS`.
+its size is exactly the number of days asked for.
 """
 
 from __future__ import annotations
@@ -14,10 +13,6 @@ from pyspark.sql import functions as F
 
 from temporal_marts.functions.keys import as_date
 
-# A calendar of this many days (about 270 years) is still a few MB, so joins
-# against it may broadcast it; longer calendars fall back to a shuffle join.
-MAX_BROADCAST_DAYS = 100_000
-
 CALENDAR_COLUMNS = [
     "as_of", "year", "month", "month_name", "day_of_month", "day_of_week",
     "day_name", "week_of_year", "day_of_year", "month_lastday", "week_lastday",
@@ -110,10 +105,6 @@ def grain_dates(cal: DataFrame, grain: str) -> DataFrame:
     return cal.where(F.col(flag) == 1).select(F.col("as_of").alias("snapshotdate"))
 
 
-def calendar_is_broadcastable(days: int) -> bool:
-    return int(days) <= MAX_BROADCAST_DAYS
-
-
 def date_range(start: str | _dt.date, end: str | _dt.date) -> list[_dt.date]:
     """Dates from ``start`` to ``end`` inclusive (a driver-side parameter list)."""
     a, b = as_date(start), as_date(end)

@@ -45,29 +45,22 @@ def _versioned(sat: DataFrame, spec: SourceSpec, payload: Sequence[str]) -> Colu
     return F.struct(vk.alias("v"), *[F.col(c).alias(c) for c in payload])
 
 
-def change_points(sats: Sequence[Satellite], start, end, with_payload: bool = False) -> DataFrame:
+def change_points(sats: Sequence[Satellite], start, end) -> DataFrame:
     """Per ``(key, day)``: for each satellite k the rows first visible that day
-    (``n{k}``), their greatest load second (``m{k}``) and, with payload, the
-    last version loaded that day (``v{k}``).
+    (``n{k}``) and their greatest load second (``m{k}``).
 
     Rows loaded before ``start`` count from ``start``; rows with a NULL key or
     load time, or loaded after ``end``, are ignored.
     """
     first, last = as_date(start), as_date(end)
     parts = []
-    for k, (df, spec, payload) in enumerate(sats, 1):
+    for k, (df, spec, _) in enumerate(sats, 1):
         cols = [
             F.col(spec.key).alias(KEY),
             F.greatest(utc_date(spec.load_ts), F.lit(first)).alias(DAY),
             F.lit(k).alias("_sat"),
             load_second(spec.load_ts).alias("_sec"),
         ]
-        for j, (_, _, other_payload) in enumerate(sats, 1):
-            if with_payload:
-                if j == k:
-                    cols.append(_versioned(df, spec, payload).alias(f"_v{j}"))
-                else:
-                    cols.append(F.lit(None).cast(_payload_type(sats, j)).alias(f"_v{j}"))
         parts.append(
             df.where(F.col(spec.key).isNotNull() & F.col(spec.load_ts).isNotNull() & loaded_by(spec.load_ts, last)).select(*cols)
         )
@@ -78,17 +71,10 @@ def change_points(sats: Sequence[Satellite], start, end, with_payload: bool = Fa
     for k in range(1, len(sats) + 1):
         aggs.append(F.count_if(F.col("_sat") == k).alias(f"n{k}"))
         aggs.append(F.max(F.when(F.col("_sat") == k, F.col("_sec"))).alias(f"m{k}"))
-        if with_payload:
-            aggs.append(F.max(f"_v{k}").alias(f"v{k}"))
     return rows.groupBy(KEY, DAY).agg(*aggs)
 
 
-def _payload_type(sats: Sequence[Satellite], j: int):
-    df, spec, payload = sats[j - 1]
-    return df.select(_versioned(df, spec, payload).alias("x")).schema["x"].dataType
-
-
-def _intervals(points: DataFrame, n_sats: int, end, with_payload: bool) -> DataFrame:
+def _intervals(points: DataFrame, n_sats: int, end) -> DataFrame:
     """Running state per key from its change points: one row per interval
     ``[_day, _to]`` over which no satellite gains a version for the key."""
     last = as_date(end)
@@ -98,8 +84,6 @@ def _intervals(points: DataFrame, n_sats: int, end, with_payload: bool) -> DataF
     for k in range(1, n_sats + 1):
         state.append(F.sum(f"n{k}").over(running).alias(f"_tot{k}"))
         state.append(F.max(f"m{k}").over(running).alias(f"_max{k}"))
-        if with_payload:
-            state.append(F.max(f"v{k}").over(running).alias(f"_ver{k}"))
     state.append(F.coalesce(F.date_sub(F.lead(DAY).over(ordered), 1), F.lit(last)).alias("_to"))
     totals = points.select(*state)
     # A second projection turns running totals into counts (NULL before the
@@ -109,9 +93,9 @@ def _intervals(points: DataFrame, n_sats: int, end, with_payload: bool) -> DataF
     )
 
 
-def _carry_forward(points: DataFrame, n_sats: int, end, grain: str, with_payload: bool) -> DataFrame:
+def _carry_forward(points: DataFrame, n_sats: int, end, grain: str) -> DataFrame:
     """Running state per key from its change points, exploded over grain dates."""
-    carried = _intervals(points, n_sats, end, with_payload)
+    carried = _intervals(points, n_sats, end)
     return carried.select(
         "*", F.explode(grain_dates_between(F.col(DAY), F.col("_to"), grain)).alias("_as_of")
     )
@@ -153,7 +137,7 @@ def pit_from_points(
     """
     key_name = key_name or specs[0].key
     hash_name = hash_name or specs[0].hash_key
-    rows = _carry_forward(points, len(specs), end, grain, with_payload=False)
+    rows = _carry_forward(points, len(specs), end, grain)
     cols = [
         F.col("_as_of").alias("as_of"),
         hash_key(KEY).alias(hash_name),
@@ -173,20 +157,24 @@ def _payload_columns(k: int, struct_col: str, sats: Sequence[Satellite]) -> list
 def direct_as_of_range(sats: Sequence[Satellite], start, end, grain: str = "day", key_name: str | None = None, hash_name: str | None = None) -> DataFrame:
     """Each satellite's latest row per key and date, straight from the satellites.
 
-    The latest row of each ``(key, day)`` is a ``max`` over a version-ordered
-    struct (partial aggregation), carried forward with a running ``max``.  It
-    never reads a PIT table or a sequence number, so it is an independent
-    answer to compare stored pointers against.
+    The last version of each key and load day counts for every later date; the
+    latest of them wins.  This shares no step with the PIT tables, so it is an
+    independent answer to compare stored pointers against.
     """
+    first, last = as_date(start), as_date(end)
     spec0 = sats[0][1]
-    key_name = key_name or spec0.key
-    hash_name = hash_name or spec0.hash_key
-    points = change_points(sats, start, end, with_payload=True)
-    rows = _carry_forward(points, len(sats), end, grain, with_payload=True)
-    cols = [F.col("_as_of").alias("as_of"), hash_key(KEY).alias(hash_name), F.col(KEY).alias(key_name)]
+    combined = None
+    for k, (df, spec, payload) in enumerate(sats, 1):
+        loaded = df.where(F.col(spec.key).isNotNull() & F.col(spec.load_ts).isNotNull() & loaded_by(spec.load_ts, last))
+        version = F.max(_versioned(df, spec, payload)).alias("_last")
+        days = loaded.groupBy(F.col(spec.key).alias(KEY), F.greatest(utc_date(spec.load_ts), F.lit(first)).alias(DAY)).agg(version)
+        later = F.explode(grain_dates_between(F.col(DAY), F.lit(last), grain)).alias("as_of")
+        latest = days.select(KEY, later, "_last").groupBy(KEY, "as_of").agg(F.max("_last").alias(f"_ver{k}"))
+        combined = latest if combined is None else combined.join(latest, on=[KEY, "as_of"], how="full_outer")
+    cols = [F.col("as_of"), hash_key(KEY).alias(hash_name or spec0.hash_key), F.col(KEY).alias(key_name or spec0.key)]
     for k in range(1, len(sats) + 1):
         cols += _payload_columns(k, f"_ver{k}", sats)
-    return rows.select(*cols)
+    return combined.select(*cols)
 
 
 def direct_as_of(sats: Sequence[Satellite], as_of, key_name: str | None = None, hash_name: str | None = None) -> DataFrame:
@@ -278,7 +266,7 @@ def resolved_as_of(sats: Sequence[Satellite], start, end, grain: str = "day", by
     """
     spec0 = sats[0][1]
     points = change_points(sats, start, end)
-    intervals = _intervals(points, len(sats), end, with_payload=False)
+    intervals = _intervals(points, len(sats), end)
     pointers = [F.col(KEY).alias(spec0.key), hash_key(KEY).alias(spec0.hash_key),
                 grain_dates_between(F.col(DAY), F.col("_to"), grain).alias("_dates")]
     for k, (_, spec, _) in enumerate(sats, 1):
@@ -327,43 +315,24 @@ def refresh_day(previous: DataFrame, sats: Sequence[Satellite], day) -> DataFram
     return merged.select(*cols)
 
 
-def equivalence_by_day(sats: Sequence[Satellite], start, end) -> DataFrame:
-    """Per date in ``[start, end]`` that has rows: rows of the answer resolved
-    through sequence pointers, rows of the direct answer, and rows in one
-    answer but not the other (NULL equal to NULL).
-
-    Both answers are per key and date and change only at change points, so
-    they are compared once per interval: the pointer counts are resolved by
-    sequence number and set against the latest version carried by a running
-    ``max``.  Only the per-interval outcomes are expanded into dates, and
-    they are summed map-side, so no key-by-date row is ever shuffled.
+def compare_answers(via_pit: DataFrame, direct: DataFrame) -> DataFrame:
+    """Per date: rows of either answer, and rows in one but not the other.
+
+    Repeated rows count each time, and NULL equals NULL.  Both answers need the
+    same columns, ``as_of`` among them.
     """
-    spec0 = sats[0][1]
-    points = change_points(sats, start, end, with_payload=True)
-    intervals = _intervals(points, len(sats), end, with_payload=True)
-    cols = [F.col(KEY).alias(spec0.key), hash_key(KEY).alias(spec0.hash_key),
-            F.size(grain_dates_between(F.col(DAY), F.col("_to"), "day")).alias("_days"),
-            F.col(DAY).alias("_from")]
-    direct: list[str] = []
-    for k, (_, spec, payload) in enumerate(sats, 1):
-        cols.append(F.col(f"_cnt{k}").alias(f"s{k}_sequence"))
-        for c in payload:
-            cols.append(F.col(f"_ver{k}.{c}").alias(f"_direct{k}_{c}"))
-            direct.append(f"_direct{k}_{c}")
-    resolved = resolve_pointers(intervals.select(*cols), sats, by="sequence", keep=("_from", "_days", *direct))
-    same = F.lit(True)
-    for k, (_, _, payload) in enumerate(sats, 1):
-        for c in payload:
-            same = same & F.col(c).eqNullSafe(F.col(f"_direct{k}_{c}"))
-    outcomes = resolved.select(
-        "_from", "_days", F.when(same, F.lit(0)).otherwise(F.lit(2)).alias("_mismatch")
-    ).where(F.col("_days") > 0)
-    per_day = outcomes.select(
-        F.explode(F.sequence(F.col("_from"), F.date_add(F.col("_from"), F.col("_days") - 1))).alias("as_of"),
-        "_mismatch",
+    sides = via_pit.select("*", F.lit(1).alias("_pit"), F.lit(0).alias("_direct")).unionByName(
+        direct.select("*", F.lit(0).alias("_pit"), F.lit(1).alias("_direct"))
     )
-    return per_day.groupBy("as_of").agg(
-        F.count(F.lit(1)).alias("rows_via_pit"),
-        F.count(F.lit(1)).alias("rows_direct"),
-        F.sum("_mismatch").cast("bigint").alias("mismatched_rows"),
+    rows = sides.groupBy(*via_pit.columns).agg(F.sum("_pit").alias("_pit"), F.sum("_direct").alias("_direct"))
+    return rows.groupBy("as_of").agg(
+        F.sum("_pit").alias("rows_via_pit"),
+        F.sum("_direct").alias("rows_direct"),
+        F.sum(F.abs(F.col("_pit") - F.col("_direct"))).alias("mismatched_rows"),
     )
+
+
+def equivalence_by_day(sats: Sequence[Satellite], start, end) -> DataFrame:
+    """Per date in ``[start, end]`` that has rows: the answer resolved through
+    sequence pointers against the one straight from the satellites."""
+    return compare_answers(resolved_as_of(sats, start, end), direct_as_of_range(sats, start, end))

@@ -133,6 +133,20 @@ def snopit_mart(
     )
 
 
+def stored_sequence_mart(
+    pointers: DataFrame, sat_a: DataFrame, sat_b: DataFrame, spec: SourceSpec, a_payload: Sequence[str], b_payload: Sequence[str]
+) -> DataFrame:
+    """SNOPIT pointers resolved against satellites that store their own numbers.
+
+    Nothing is renumbered, so a lost satellite row removes its own mart rows
+    and shifts no other.  Repeats multiply; NULL keys match nothing.
+    """
+    on = [spec.hash_key, spec.sequence]
+    a, b = sat_a.select(*on, *a_payload), sat_b.select(*on, *b_payload)
+    columns = [spec.snapshot_date, spec.hash_key, spec.key, spec.sequence, *a_payload, *b_payload]
+    return pointers.select(*columns[:4]).join(a, on).join(b, on).select(*columns)
+
+
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows in a fixed order, NULLs last (a top-k, not a full sort)."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)

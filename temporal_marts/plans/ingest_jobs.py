@@ -30,11 +30,14 @@ def ingest_stage(
     Rejected rows go to the quarantine table with their reason.  New rows are
     first written to this run's folder and then appended from there, so the
     returned frame is exactly what was appended.  Lines already in the
-    satellite are skipped, which makes a rerun append nothing and a restart
+    satellite or in quarantine are skipped, which makes a rerun append nothing and a restart
     after a stop neither lose nor repeat lines.
     """
     parsed = ingest.parse_staged(stage)
-    ingest.rejected_lines(parsed, STAGE_COLUMNS).write.mode("append").parquet(quarantine_path)
+    rejected = ingest.rejected_lines(parsed, STAGE_COLUMNS)
+    if sinks.path_exists(spark, quarantine_path):
+        rejected = rejected.join(spark.read.schema(rejected.schema).parquet(quarantine_path), STAGE_COLUMNS, "left_anti")
+    rejected.write.mode("append").parquet(quarantine_path)
     satellite = sinks.read_stored(spark, satellite_path, gamelogs.SATELLITE)
     known = ingest.existing_keys(satellite, stage)
     fresh = conform(ingest.new_satellite_rows(parsed, known), gamelogs.SATELLITE)

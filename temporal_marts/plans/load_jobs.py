@@ -207,18 +207,27 @@ def snapshot_retention(
     return apply_retention(spark, target, today, keep_days)
 
 
+def retention_weekly(
+    spark: SparkSession, tables_dir: str, today=_dt.date(2024, 3, 31), keep_days: int = 7, target: str | None = None
+) -> DataFrame:
+    """Keep the last week of PIT snapshots and older week ends; drop the rest."""
+    target = target or _working_copy(spark, tables_dir, "pit_snapshots", "pit_retention")
+    return apply_retention(spark, target, today, keep_days, keep_grains=("week",))
+
+
 def snapshot_layout(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the stored PIT table partitioned by date, ordered by hash key and load time.
 
-    Range partitioning on ``(date, hash key)`` spreads a large date over many
-    writer tasks while keeping each file a contiguous key range, and one
+    Range partitioning on date, hash key, load time and row id spreads a large
+    date, and a large key within it, over many writer tasks, while each file
+    stays a contiguous range.  One
     partition per date (NULL dates in their own) lets a one-date read prune
     to its folder.
     """
     target = target or f"{sinks.new_run_dir(spark, 'pit_layout')}/pit_snapshots"
     pit = gamelogs.read(spark, tables_dir, "pit_snapshots")
     (
-        pit.repartitionByRange(DATE, SPEC.hash_key)
+        pit.repartitionByRange(DATE, SPEC.hash_key, SPEC.load_ts, SPEC.row_id)
         .sortWithinPartitions(DATE, SPEC.hash_key, SPEC.load_ts)
         .write.mode("errorifexists")
         .partitionBy(DATE)
@@ -320,12 +329,6 @@ def hub_account_load(spark: SparkSession, tables_dir: str, hub_table: str | None
     return spark.read.parquet(hub_table)
 
 
-AS_OF_LAYOUT = [
-    ("as_of", "date"), ("dv_hashkey_hub_account", "binary"), ("log_file_name", "string"),
-    ("s1_load_ltz", "timestamp"), ("s1_sequence", "int"), ("s2_load_ltz", "timestamp"), ("s2_sequence", "int"),
-]
-
-
 def refresh_as_of_table(spark: SparkSession, tables_dir: str, target: str, day, start=SPAN_START) -> DataFrame:
     """Add (or replace) one day of a stored true PIT table from the day before.
 
@@ -344,12 +347,12 @@ def refresh_as_of_table(spark: SparkSession, tables_dir: str, target: str, day,
         present = set()
     if prev_day not in present and prev_day >= as_date(start):
         sinks.replace_partitions(spark, as_of_pit(sats, start, prev_day), target, "as_of", spread_by=["log_file_name"])
-    previous = sinks.read_stored(spark, target, AS_OF_LAYOUT).where(F.col("as_of") == F.lit(prev_day))
+    previous = sinks.read_stored(spark, target, gamelogs.TRUE_PIT).where(F.col("as_of") == F.lit(prev_day))
     rows = refresh_day(previous, sats, d)
     staged = f"{sinks.new_run_dir(spark, 'as_of_day')}/rows"
     rows.write.mode("errorifexists").parquet(staged)  # cut lineage: the target is read above
     sinks.replace_partitions(spark, spark.read.parquet(staged), target, "as_of", spread_by=["log_file_name"])
-    return sinks.read_stored(spark, target, AS_OF_LAYOUT).where(F.col("as_of") == F.lit(d))
+    return sinks.read_stored(spark, target, gamelogs.TRUE_PIT).where(F.col("as_of") == F.lit(d))
 
 
 def pit_as_of_backfill(
@@ -391,7 +394,7 @@ def pit_as_of_backfill(
             log.info("built true PIT dates %s", name)
         day = stop + _dt.timedelta(days=1)
     progress.finish()
-    return sinks.read_stored(spark, target, AS_OF_LAYOUT)
+    return sinks.read_stored(spark, target, gamelogs.TRUE_PIT)
 
 
 def pit_as_of_daily_refresh(

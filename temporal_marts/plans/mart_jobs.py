@@ -42,6 +42,14 @@ def mart_snopit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.snopit_mart(snopit, a, b, gamelogs.LOGS, A_PAYLOAD, B_PAYLOAD)
 
 
+def stored_sequence_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SNOPIT mart over satellites that store their own sequence numbers."""
+    pointers, lines, events = (
+        gamelogs.read(spark, tables_dir, name) for name in ("numbered_snapshots", "numbered_lines", "numbered_events")
+    )
+    return marts.stored_sequence_mart(pointers, lines, events, gamelogs.LOGS, A_PAYLOAD, B_PAYLOAD)
+
+
 def mart_as_of(spark: SparkSession, tables_dir: str, as_of=_dt.date(2024, 3, 3)) -> DataFrame:
     """What had been logged as of one stored snapshot date."""
     pit, a, b = _inputs(spark, tables_dir)

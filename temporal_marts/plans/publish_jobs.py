@@ -81,12 +81,6 @@ def _file_source(tables_dir: str, name: str) -> str:
     return f"parquet.`{gamelogs.table_path(tables_dir, name)}`"
 
 
-def register_log_views(spark: SparkSession, tables_dir: str) -> None:
-    """Temporary views named after the tables, read at query time."""
-    for name in ("game_logs", "game_logs_copy", "pit_snapshots", "snopit_snapshots"):
-        gamelogs.read(spark, tables_dir, name).createOrReplaceTempView(name)
-
-
 def register_as_of_function(spark: SparkSession, tables_dir: str, name: str = AS_OF_FUNCTION) -> None:
     """Register the as-of table function; it reads the stored tables when called."""
     spark.sql(

@@ -32,6 +32,26 @@ PIT_NARROW = layouts.pit_layout(LOGS, PAYLOAD, narrow=True)
 SNOPIT = layouts.snopit_layout(LOGS, PAYLOAD)
 SNOPIT_NARROW = layouts.snopit_layout(LOGS, PAYLOAD, narrow=True)
 
+# The true as-of table: each satellite's latest load second and sequence number.
+TRUE_PIT = [
+    ("as_of", "date"), ("dv_hashkey_hub_account", "binary"), ("log_file_name", "string"),
+    ("s1_load_ltz", "timestamp"), ("s1_sequence", "int"), ("s2_load_ltz", "timestamp"), ("s2_sequence", "int"),
+]
+
+# Satellites that store each version's number, and the snapshots pointing into them.
+NUMBERED_LINES = [
+    ("dv_hashkey_hub_account", "binary"), ("sequence_number", "bigint"), ("load_ltz", "timestamp"),
+    ("log_file_row_id", "bigint"), ("datetime_iso8601", "timestamp_ntz"), ("ip_address", "string"),
+]
+NUMBERED_EVENTS = [
+    ("dv_hashkey_hub_account", "binary"), ("sequence_number", "bigint"), ("load_ltz", "timestamp"),
+    ("user_event", "string"), ("user_login", "string"),
+]
+NUMBERED_SNAPSHOTS = [
+    ("dv_hashkey_hub_account", "binary"), ("sequence_number", "bigint"), ("log_file_name", "string"),
+    ("load_ltz", "timestamp"), ("snapshotdate", "date"),
+]
+
 STAGE = [
     ("stage_file", "string"),
     ("file_row_number", "bigint"),
@@ -45,6 +65,9 @@ TABLE_LAYOUTS = {
     "log_stage": STAGE,
     "pit_snapshots": PIT,
     "snopit_snapshots": SNOPIT,
+    "numbered_lines": NUMBERED_LINES,
+    "numbered_events": NUMBERED_EVENTS,
+    "numbered_snapshots": NUMBERED_SNAPSHOTS,
 }
 
 

@@ -23,6 +23,7 @@ from temporal_marts.functions.keys import SourceSpec, as_date, load_second, load
 from temporal_marts.operators.as_of import DAY, KEY, pit_from_points
 from temporal_marts.sources import gamelogs, sinks
 from temporal_marts.sources.layouts import struct_type
+from temporal_marts.sources.layouts import struct_type
 
 BUCKETS = 64
 
@@ -69,7 +70,10 @@ def upkeep_batch(
     points_path, out_path = f"{work_dir}/change_points", f"{work_dir}/pit_as_of"
     recorded = updates.select("*", _bucket(KEY).alias("_bucket"), F.lit(int(batch_id)).alias("batch_id"))
     sinks.replace_partitions(spark, recorded, points_path, "batch_id")
-    touched = spark.read.parquet(f"{points_path}/batch_id={int(batch_id)}").select("_bucket").distinct()
+    batch_path = f"{points_path}/batch_id={int(batch_id)}"
+    if not sinks.path_exists(spark, batch_path):
+        return  # no row of the batch had a key and a load time
+    touched = spark.read.parquet(batch_path).select("_bucket").distinct()
     history = spark.read.parquet(points_path).join(touched, on="_bucket", how="left_semi")
     value_cols = [c for c in updates.columns if c not in (KEY, DAY)]
     latest = history.groupBy("_bucket", KEY, DAY).agg(
@@ -80,11 +84,6 @@ def upkeep_batch(
     sinks.replace_partitions(spark, rows, out_path, "_bucket", spread_by=[specs[0].key])
 
 
-AS_OF_COLUMNS = [
-    "as_of", "dv_hashkey_hub_account", "log_file_name", "s1_load_ltz", "s1_sequence", "s2_load_ltz", "s2_sequence",
-]
-
-
 def stream_pit_as_of(
     spark: SparkSession,
     tables_dir: str,
@@ -123,4 +122,6 @@ def stream_pit_as_of(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(f"{work_dir}/pit_as_of").select(*AS_OF_COLUMNS)
+    if not sinks.path_exists(spark, f"{work_dir}/pit_as_of"):
+        return spark.createDataFrame([], struct_type(gamelogs.TRUE_PIT))
+    return sinks.read_stored(spark, f"{work_dir}/pit_as_of", gamelogs.TRUE_PIT)

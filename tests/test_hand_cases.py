@@ -128,26 +128,18 @@ def test_interval_resolution_equals_resolving_every_date(logs, odd_logs):
             assert by_interval.count() == per_date.count()
 
 
-def test_equivalence_per_interval_equals_comparing_rows_per_day(logs, odd_logs):
-    """The interval-level check counts what a per-day multiset comparison counts."""
+def test_equivalence_check_sees_lost_repeated_and_altered_rows(logs, odd_logs):
     start, end = dt.date(2021, 12, 30), dt.date(2024, 3, 31)
     for frame in (logs, odd_logs):
         sats = [(frame, SPEC, A_PAYLOAD), (frame, SPEC, B_PAYLOAD)]
-        got = {(r.as_of, r.rows_via_pit, r.rows_direct, r.mismatched_rows) for r in as_of.equivalence_by_day(sats, start, end).collect()}
-        via_pit = as_of.resolved_as_of(sats, start, end)
-        direct = as_of.direct_as_of_range(sats, start, end).select(*via_pit.columns)
-        per_row = (
-            via_pit.select("*", F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-            .unionByName(direct.select("*", F.lit(0).alias("_a"), F.lit(1).alias("_b")))
-            .groupBy(*via_pit.columns)
-            .agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
-        )
-        expected = per_row.groupBy("as_of").agg(
-            F.sum("_a").cast("bigint").alias("a"), F.sum("_b").cast("bigint").alias("b"),
-            F.sum(F.abs(F.col("_a") - F.col("_b"))).cast("bigint").alias("m"),
-        )
-        assert got == {(r.as_of, r.a, r.b, r.m) for r in expected.collect()}
-        assert got and all(m == 0 for *_, m in got)
+        assert {r.mismatched_rows for r in as_of.equivalence_by_day(sats, start, end).collect()} == {0}
+        direct = as_of.direct_as_of_range(sats, end, end)
+        one = direct.orderBy("log_file_name").limit(1)
+        rest, n = direct.exceptAll(one), direct.count()
+        altered = one.withColumn("ip_address", F.lit("altered"))
+        for via_pit, found in [(rest, (n - 1, n, 1)), (direct.unionAll(one), (n + 1, n, 1)), (rest.unionAll(altered), (n, n, 2))]:
+            assert tuple(as_of.compare_answers(via_pit, direct).first())[1:] == found
+
 
 def test_effectivity_intervals(spark, logs):
     base = logs.where(F.col("log_file_name").isNotNull() & F.col("load_ltz").isNotNull())

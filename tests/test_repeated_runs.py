@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from temporal_marts.functions.event_time import parse_event_time
 from temporal_marts.operators.ingest import parse_staged
-from temporal_marts.plans import load_jobs
+from temporal_marts.plans import ingest_jobs, load_jobs
 from temporal_marts.sources import gamelogs, sinks
+from temporal_marts.streaming import as_of_stream
 
 
 def test_second_backfill_picks_up_new_rows(spark, sf001, tmp_path):
@@ -48,3 +49,25 @@ def test_event_time_ends_with_the_value(spark):
 def test_audit_returns_one_run(spark, sf001, tmp_path):
     runs = [load_jobs.refresh_audit(spark, sf001, audit_table=str(tmp_path / "audit")).count() for _ in range(2)]
     assert runs[0] == runs[1]
+
+
+def test_second_ingest_repeats_no_rejected_line(spark, sf001, tmp_path):
+    satellite, quarantine = str(tmp_path / "satellite"), str(tmp_path / "quarantine")
+    gamelogs.read(spark, sf001, "game_logs").write.parquet(satellite)
+    stage = ingest_jobs.read_stage(spark, sf001)
+    held = []
+    for run in ("first", "second"):
+        ingest_jobs.ingest_stage(spark, stage, satellite, quarantine, str(tmp_path / run))
+        held.append(spark.read.parquet(quarantine).count())
+    assert held[0] == held[1] > 0
+
+
+def test_stream_passes_a_batch_without_names(spark, sf001, tmp_path):
+    nameless = gamelogs.read(spark, sf001, "game_logs").withColumn("log_file_name", F.lit(None).cast("string"))
+    dirs = tuple(str(tmp_path / name) for name in ("a", "b"))
+    for path in dirs:
+        nameless.limit(5).write.parquet(path)
+    run = lambda: as_of_stream.stream_pit_as_of(spark, sf001, work_dir=str(tmp_path / "work"), satellite_dirs=dirs)
+    assert run().count() == 0
+    gamelogs.read(spark, sf001, "game_logs").write.mode("append").parquet(dirs[0])
+    assert run().count() > 0

@@ -18,6 +18,7 @@ WRITE_JOBS = {
     "backfill_snopit_range": load_jobs.backfill_snopit_range,
     "snapshot_backfill_weekly": load_jobs.snapshot_backfill_weekly,
     "snapshot_retention": load_jobs.snapshot_retention,
+    "retention_weekly": load_jobs.retention_weekly,
     "snapshot_layout": load_jobs.snapshot_layout,
     "refresh_grain_tables": load_jobs.refresh_grain_tables,
     "refresh_audit": load_jobs.refresh_audit,
