@@ -197,15 +197,22 @@ def learn(
 ) -> ToxicityModel:
     """Lexicon and coefficients from at most ``max_rows`` texts of each label, picked by hash.
 
-    Rows without a text or with a label other than 0 and 1 are left out.
+    A repeated text counts once per label.  Rows without a text or with a label other than 0 and 1 are left out.
     Without toxic examples every text scores near 0.
     """
-    order = W.partitionBy("label").orderBy("pick", "body")
-    sample = checkpointed(
+    rows = (
         labelled.select(F.col(text).alias("body"), F.col(label).cast("int").alias("label"))
         .filter(F.col("body").isNotNull() & F.col("label").isin(0, 1))
         .withColumn("pick", F.xxhash64("body"))
-        .withColumn("at", F.row_number().over(order))
+    )
+    # Hashes are spread evenly, so a threshold leaves little more than ``max_rows`` texts to sort.
+    shares = F.lit(0.0)
+    for found in rows.groupBy("label").agg(F.approx_count_distinct("pick").alias("texts")).collect():
+        shares = F.when(F.col("label") == found["label"], 1.5 * max_rows / max(found["texts"], 1)).otherwise(shares)
+    sample = checkpointed(
+        rows.filter(F.col("pick") / 2.0**64 + 0.5 <= shares)
+        .dropDuplicates(["label", "pick"])
+        .withColumn("at", F.row_number().over(W.partitionBy("label").orderBy("pick")))
         .filter(F.col("at") <= max_rows)
         .select("body", "label")
     )
