@@ -81,8 +81,8 @@ def queue(
 
 
 def finish_times(max_repeats: int) -> Column:
-    """Virtual finish times of a document's repeats, in order."""
-    return F.expr(f"transform(sequence(0, {max_repeats - 1}), r -> (r * source_size + sent) / target)")
+    """Virtual finish times of a document's repeats, in order; NULL where the source has no words."""
+    return F.expr(f"transform(sequence(0, {max_repeats - 1}), r -> try_divide(r * source_size + sent, target))")
 
 
 def cut_time(queued: DataFrame, max_repeats: int, slots: int = 1 << 14) -> float:

@@ -217,6 +217,11 @@ def test_mix(docs, empty):
     assert taken <= found["size"].sum()
 
 
+def test_mix_of_sources_without_words(spark):
+    texts = spark.createDataFrame([(1, "a b c", "x"), (2, None, "y"), (3, "", None)], "doc_id long, text string, source string")
+    assert {r.doc_id: (r.target, len(r.finishes)) for r in mix(texts).collect()} == {1: (3.0, 1), 2: (0.0, 0), 3: (0.0, 0)}
+
+
 def test_nearest_vectors(spark):
     pick = np.random.default_rng(6)
     vectors = [(i, pick.integers(-9, 9, 5).astype(float).tolist()) for i in range(60)] + [(i, [1.0] * 5) for i in range(60, 90)]
