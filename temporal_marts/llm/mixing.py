@@ -11,6 +11,7 @@ its size is sent again from the start, ``max_repeats`` times at most.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import nextafter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -108,7 +109,7 @@ def cut_time(queued: DataFrame, max_repeats: int, slots: int = 1 << 14) -> float
     running = F.sum("size").over(W.partitionBy("slot").orderBy("finish"))
     last = sent.filter(F.col("slot") == end).withColumn("running", running)
     fits = last.filter(F.col("running") <= budget - start).agg(F.max("finish")).first()[0]
-    return end / slots if fits is None else fits
+    return nextafter(end / slots, 0) if fits is None else fits
 
 
 def mix(
