@@ -97,8 +97,10 @@ def loaded_by(load_ts: str | Column, day: _dt.date) -> Column:
     return _col(load_ts) < day_start_utc(day + _dt.timedelta(days=1))
 
 
-def as_date(value: str | _dt.date) -> _dt.date:
-    """Accept ``date`` objects or ISO ``YYYY-MM-DD`` text."""
+def as_date(value: str | _dt.date | None) -> _dt.date:
+    """Accept ``date`` objects or ISO ``YYYY-MM-DD`` text; None is today in UTC."""
+    if value is None:
+        return _dt.datetime.now(_dt.timezone.utc).date()
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):

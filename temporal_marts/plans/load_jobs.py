@@ -30,7 +30,7 @@ from temporal_marts.plans.common import (
     spread_thin_input,
 )
 from temporal_marts.sources import gamelogs, sinks
-from temporal_marts.sources.layouts import require_layout
+from temporal_marts.sources.layouts import require_layout, struct_type
 
 SPEC = gamelogs.LOGS
 DATE = SPEC.snapshot_date
@@ -59,16 +59,25 @@ def _earliest_load_date(src: DataFrame):
     return row.d
 
 
+def declare_columns(spark: SparkSession, target: str, layout, day: _dt.date) -> None:
+    """Add an empty file with the declared columns to the partition of ``day``, so a table without rows keeps its types."""
+    columns = struct_type([(name, kind) for name, kind in layout if name != DATE])
+    spark.createDataFrame([], columns).write.mode("append").parquet(f"{target}/{DATE}={day}")
+
+
 def load_snapshot(
     spark: SparkSession, src: DataFrame, target: str, snapshot_date, kind: str = "pit"
 ) -> DataFrame:
     """Replace one date of a stored PIT or SNOPIT table with a full copy of ``src``.
 
-    The stored table's declared column types are checked first; a second run
-    for the same date leaves the table unchanged.
+    A missing table is created.  The stored table's declared column types are
+    checked first; a second run for the same date leaves the table unchanged.
+    Without a date, today's is used.
     """
     day = as_date(snapshot_date)
     layout = gamelogs.PIT if kind == "pit" else gamelogs.SNOPIT
+    if not sinks.path_exists(spark, target):
+        declare_columns(spark, target, layout, day)
     require_layout(spark.read.parquet(target), layout, f"stored {kind} table at {target}")
     src = spread_thin_input(spark, src, LINE)
     if kind == "pit":
@@ -77,6 +86,8 @@ def load_snapshot(
         rows = _no_null_sequence(snapshots.snopit_snapshot(src, SPEC, day, gamelogs.PAYLOAD))
     clear = [day] if src.isEmpty() else []
     sinks.replace_partitions(spark, rows, target, DATE, clear_values=clear)
+    if clear:
+        declare_columns(spark, target, layout, day)
     return sinks.read_stored(spark, target, layout)
 
 
@@ -92,6 +103,28 @@ def load_snopit_snapshot(spark: SparkSession, tables_dir: str, snapshot_date=_dt
     return load_snapshot(spark, gamelogs.read(spark, tables_dir, "game_logs"), target, snapshot_date, "snopit")
 
 
+def first_snapshot_load(
+    spark: SparkSession, tables_dir: str, snapshot_date=_dt.date(2024, 3, 31), target_dir: str | None = None
+) -> DataFrame:
+    """Set up the PIT and SNOPIT tables of a new store with the day's snapshots; report what each holds."""
+    target_dir = target_dir or sinks.new_run_dir(spark, "first_load")
+    day = as_date(snapshot_date)
+    logs = gamelogs.read(spark, tables_dir, "game_logs")
+    report = None
+    for kind, name in (("pit", "pit_gamelogs_daily"), ("snopit", "snopit_gamelogs_daily")):
+        stored = load_snapshot(spark, logs, f"{target_dir}/{name}", day, kind)
+        sequence = F.col(SPEC.sequence) if kind == "snopit" else F.lit(None).cast("int")
+        held = stored.agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct(SPEC.hash_key).alias("distinct_entities"),
+            F.min(DATE).alias("snapshot_date"),
+            F.min(sequence).alias("min_sequence"),
+            F.max(sequence).alias("max_sequence"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        report = held if report is None else report.unionByName(held)
+    return report
+
+
 def backfill_range(
     spark: SparkSession,
     src: DataFrame,

@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from temporal_marts.functions.keys import as_date, loaded_by
-from temporal_marts.operators import marts, snapshots
-from temporal_marts.plans.common import default_calendar
+from temporal_marts.operators import event_reports, marts, snapshots
+from temporal_marts.plans.common import SPAN_END, SPAN_START, default_calendar
 from temporal_marts.sources import gamelogs
 
 A_PAYLOAD = gamelogs.FIRST_SATELLITE_PAYLOAD
@@ -87,3 +87,16 @@ def mart_events_by_week(spark: SparkSession, tables_dir: str, as_of=_dt.date(202
     """As-of mart rows of one date by event week (Monday) and event type."""
     pit, a, b = _inputs(spark, tables_dir)
     return marts.events_by_week(pit, a, b, gamelogs.LOGS, as_of, "datetime_iso8601", "user_event")
+
+
+def event_week_restatement(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """How each event week's figures grew at later week ends as late lines arrived."""
+    return event_reports.event_week_restatement(gamelogs.read(spark, tables_dir, "game_logs"), gamelogs.LOGS, start, end)
+
+
+def player_state_weekly(
+    spark: SparkSession, tables_dir: str, first_week_end=_dt.date(2024, 1, 7), last_week_end=SPAN_END
+) -> DataFrame:
+    """Each player's latest event known at every week end."""
+    logs = gamelogs.read(spark, tables_dir, "game_logs")
+    return event_reports.player_states(logs, gamelogs.LOGS, first_week_end, last_week_end)

@@ -10,6 +10,7 @@ from temporal_marts.functions.event_time import parse_event_time
 from temporal_marts.operators.ingest import parse_staged
 from temporal_marts.plans import ingest_jobs, load_jobs
 from temporal_marts.sources import gamelogs, sinks
+from temporal_marts.sources.layouts import layout_mismatches
 from temporal_marts.streaming import as_of_stream
 
 
@@ -71,3 +72,13 @@ def test_stream_passes_a_batch_without_names(spark, sf001, tmp_path):
     assert run().count() == 0
     gamelogs.read(spark, sf001, "game_logs").write.mode("append").parquet(dirs[0])
     assert run().count() > 0
+
+
+def test_first_load_of_an_empty_source_creates_typed_tables(spark, sf001, tmp_path):
+    logs = gamelogs.read(spark, sf001, "game_logs")
+    for kind, layout in (("pit", gamelogs.PIT), ("snopit", gamelogs.SNOPIT)):
+        target = f"{tmp_path}/{kind}"
+        assert load_jobs.load_snapshot(spark, logs.limit(0), target, None, kind).count() == 0
+        assert not layout_mismatches(spark.read.parquet(target), layout)
+        for _ in range(2):
+            assert load_jobs.load_snapshot(spark, logs, target, "2024-03-31", kind).count() == logs.count()

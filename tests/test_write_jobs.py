@@ -14,6 +14,7 @@ from tests.compare import assert_same, duck, spark_rows
 WRITE_JOBS = {
     "load_pit_snapshot": load_jobs.load_pit_snapshot,
     "load_snopit_snapshot": load_jobs.load_snopit_snapshot,
+    "first_snapshot_load": load_jobs.first_snapshot_load,
     "snapshot_refresh": load_jobs.snapshot_refresh,
     "backfill_snopit_range": load_jobs.backfill_snopit_range,
     "snapshot_backfill_weekly": load_jobs.snapshot_backfill_weekly,
