@@ -192,6 +192,19 @@ def logistic_regression(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0
     return fitted
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label: str = "toxic", max_rows: int = 9000
+) -> DataFrame:
+    """``docs`` with their labels, at most ``max_rows`` of each label, picked by a hash of the id.
+
+    Ids are picked before any text is read, so the ids to look up stay few and
+    texts are not shuffled.  Labels other than 0 and 1 are left out.
+    """
+    order = [F.xxhash64(id_column), F.col(id_column)]
+    clean, toxic = (labels.select(id_column, label).filter(F.col(label) == v).orderBy(*order).limit(max_rows) for v in (0, 1))
+    return docs.join(F.broadcast(checkpointed(clean.unionByName(toxic))), id_column)
+
+
 def learn(
     labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 6000, max_terms: int = 400, min_texts: int = 3
 ) -> ToxicityModel:

@@ -80,6 +80,13 @@ def test_toxicity_learns(spark, empty):
     assert found == [False, True, False, False]
 
 
+def test_labelled_texts_are_bounded(spark):
+    texts = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(60).selectExpr("id AS doc_id", "IF(id % 10 = 0, 1, IF(id % 10 = 1, NULL, 0)) AS toxic")
+    found = [r.toxic for r in toxicity.labelled_texts(texts, labels.filter("doc_id < 50"), max_rows=8).collect()]
+    assert sorted(found) == [0] * 8 + [1] * 5
+
+
 def test_quality_rules(docs, empty):
     found = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert judge_quality(empty).count() == 0
