@@ -85,7 +85,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = id_bucket(F.col("doc_id"), 5) == 0
     labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out)
-    model = toxicity.learn(toxicity.labelled_texts(docs, labels))
+    model = toxicity.learn(toxicity.labelled_texts(docs, labels), population=toxicity.text_counts(docs, labels))
     return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )

@@ -205,13 +205,36 @@ def labelled_texts(
     return docs.join(F.broadcast(checkpointed(clean.unionByName(toxic))), id_column)
 
 
+def text_counts(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> dict[int, int]:
+    """How many different texts of ``docs`` each label has.  Texts are hashed before the join, so they are not shuffled."""
+    hashes = docs.filter(F.col(text).isNotNull()).select(id_column, F.xxhash64(text).alias("pick"))
+    return _count_texts(hashes.join(labels.select(id_column, F.col(label).cast("int").alias("label")), id_column))
+
+
+def _count_texts(rows: DataFrame) -> dict[int, int]:
+    found = rows.filter(F.col("label").isin(0, 1)).groupBy("label").agg(F.count_distinct("pick").alias("texts"))
+    return {r["label"]: r["texts"] for r in found.collect()}
+
+
 def learn(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 6000, max_terms: int = 400, min_texts: int = 3
+    labelled: DataFrame,
+    text: str = "text",
+    label: str = "toxic",
+    max_rows: int = 6000,
+    max_terms: int = 400,
+    min_texts: int = 3,
+    population: dict[int, int] | None = None,
 ) -> ToxicityModel:
     """Lexicon and coefficients from at most ``max_rows`` texts of each label, picked by hash.
 
     A repeated text counts once per label.  Rows without a text or with a label other than 0 and 1 are left out.
     Without toxic examples every text scores near 0.
+
+    The intercept is set for the share of toxic texts in ``population``, the
+    number of texts of each label, whatever their share in the sample.  It is
+    needed if ``labelled`` is itself a sample; by default ``labelled`` is counted.
     """
     rows = (
         labelled.select(F.col(text).alias("body"), F.col(label).cast("int").alias("label"))
@@ -220,8 +243,9 @@ def learn(
     )
     # Hashes are spread evenly, so a threshold leaves little more than ``max_rows`` texts to sort.
     shares = F.lit(0.0)
-    for found in rows.groupBy("label").agg(F.approx_count_distinct("pick").alias("texts")).collect():
-        shares = F.when(F.col("label") == found["label"], 1.5 * max_rows / max(found["texts"], 1)).otherwise(shares)
+    available = _count_texts(rows)
+    for value, texts in available.items():
+        shares = F.when(F.col("label") == value, 1.5 * max_rows / texts).otherwise(shares)
     sample = checkpointed(
         rows.filter(F.col("pick") / 2.0**64 + 0.5 <= shares)
         .dropDuplicates(["label", "pick"])
@@ -249,4 +273,8 @@ def learn(
     draft = ToxicityModel(terms, weights, ())
     seen = sample.select("label", draft.features(F.col("body")).alias("features")).collect()
     rows = np.array([r["features"] for r in seen]).reshape(len(seen), 6)
-    return ToxicityModel(terms, weights, tuple(logistic_regression(rows, np.array([r["label"] for r in seen])).tolist()))
+    fitted = logistic_regression(rows, np.array([r["label"] for r in seen]))
+    if toxic and clean:
+        population = population or available
+        fitted[0] += math.log(population[1] / population[0]) - math.log(toxic / clean)
+    return ToxicityModel(terms, weights, tuple(fitted.tolist()))

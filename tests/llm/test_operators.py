@@ -80,6 +80,21 @@ def test_toxicity_learns(spark, empty):
     assert found == [False, True, False, False]
 
 
+def test_toxicity_keeps_the_share_of_toxic_texts(spark):
+    # Made up: one text in ten is toxic, and a few clean ones share their word.
+    made_up = [(i, f"a gronkle {i}" if i % 10 == 0 or i % 90 == 1 else f"a fine day {i}", int(i % 10 == 0)) for i in range(1800)]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string, toxic int")
+    labels, texts = docs.select("doc_id", "toxic"), docs.select("doc_id", "text")
+    counts = toxicity.text_counts(texts, labels)
+    assert counts == {0: 1620, 1: 180}
+    whole = toxicity.learn(docs)
+    sampled = toxicity.learn(toxicity.labelled_texts(texts, labels, max_rows=150), population=counts)
+    capped = toxicity.learn(docs, max_rows=150)
+    mean = lambda model: docs.select(model.score(docs.text).alias("score")).agg({"score": "avg"}).first()[0]
+    assert mean(whole) == pytest.approx(0.1, abs=0.001)
+    assert mean(sampled) == pytest.approx(0.1, abs=0.02) and mean(capped) == pytest.approx(0.1, abs=0.02)
+
+
 def test_labelled_texts_are_bounded(spark):
     texts = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id) AS text")
     labels = spark.range(60).selectExpr("id AS doc_id", "IF(id % 10 = 0, 1, IF(id % 10 = 1, NULL, 0)) AS toxic")
