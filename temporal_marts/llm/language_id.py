@@ -153,8 +153,9 @@ def learn(
 ) -> LanguageModel:
     """Piece probabilities from at most ``max_texts`` texts of each language, picked by hash.
 
-    Their ``max_words`` most frequent words, over all languages, enter
-    learning.  Rows without a text or language are left out.
+    The ``max_words`` most frequent words of each language enter learning, so
+    that no language with a word is missing from the model.  Rows without a
+    text or language are left out.
     """
     order = W.partitionBy("language").orderBy("pick")
     picked = checkpointed(
@@ -165,30 +166,37 @@ def learn(
         .filter(F.col("at") <= max_texts)
         .drop("at")
     )
-    words = F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), F.lit(0))
+    found = F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), F.lit(0))
     counts = (
         labelled.select(F.col(language).alias("language"), F.xxhash64(text).alias("pick"), F.col(text).alias("body"))
         .join(picked, ["language", "pick"], "left_semi")
         .dropDuplicates(["language", "pick"])
-        .select("language", F.explode(words).alias("word"))
+        .select("language", F.explode(found).alias("word"))
         .groupBy("language", F.substring("word", 1, LONGEST).alias("word"))
         .count()
-        .orderBy(F.desc("count"), "word", "language")
-        .limit(max_words)
+        .withColumn("at", F.row_number().over(W.partitionBy("language").orderBy(F.desc("count"), "word")))
+        .filter(F.col("at") <= max_words)
+        .drop("at")
         .toPandas()
+        .sort_values("word")
     )
     languages = tuple(sorted(counts["language"].unique()))
+    column = pd.Categorical(counts["language"], languages).codes
+    row, words = pd.factorize(counts["word"])
+    times = counts["count"].to_numpy(float)
     pieces = [p for p, plain in zip(vocabulary.pieces, vocabulary.plain) if plain and p.lower() == p]
     numbers = {p: i for i, p in enumerate(pieces) if p.strip(SPACE).isalpha() or p == SPACE}
     prices = np.full((len(pieces) + 1, max(len(languages), 1)), 1 / len(pieces))
     prices[-1] = UNLISTED
-    table = counts.pivot_table(index="word", columns="language", values="count", fill_value=0) if len(counts) else counts
     trie = PieceTrie(numbers)
     for _ in range(rounds if languages else 0):
         used = np.zeros_like(prices)
-        for i in range(0, len(table), WORDS_AT_ONCE):
-            part = table.iloc[i : i + WORDS_AT_ONCE]
-            used += Lattice(part.index.tolist(), trie, len(pieces)).expected_counts(prices, part.to_numpy(float))
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i : i + WORDS_AT_ONCE].tolist()
+            a, b = np.searchsorted(row, [i, i + len(part)])
+            table = np.zeros((len(part), len(languages)))
+            table[row[a:b] - i, column[a:b]] = times[a:b]
+            used += Lattice(part, trie, len(pieces)).expected_counts(prices, table)
         # Pieces that a language lacks keep a small share of their overall use.
         used[-1] = 0
         overall = used.sum(axis=1, keepdims=True) / used.sum()

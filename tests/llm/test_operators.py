@@ -163,6 +163,12 @@ def test_language_of_odd_texts(spark, docs, empty):
     assert {r.found.language for r in docs.select(nothing.predict(docs.text).alias("found")).collect()} == {"und"}
 
 
+def test_languages_with_rare_words_are_learned(spark):
+    texts = [("one two three four five " * 9, "en"), ("дом лес река", "ru")]
+    model = language_id.learn(spark.createDataFrame(texts, "text string, lang string"), load_vocabulary(), max_words=4)
+    assert model.languages == ("en", "ru")
+
+
 def test_encoding_round_trip(docs, empty):
     vocabulary = load_vocabulary()
     encoded = encode(docs, vocabulary, chunk=500)
