@@ -31,17 +31,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies.
 
-    Rows without an id are only compared as whole texts.
+    Different texts that share an id are told apart.  A row without an id is
+    kept only if no row of its group has one.
     """
     small_batches(spark)
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return (
-        docs.join(copies, "doc_id", "left_anti")
-        .withColumn("_text_hash", F.xxhash64("text"))
-        .dropDuplicates(["doc_id", "_text_hash"])
-        .select(docs.columns)
-    )
+    # Ordered by id, rows without one last.
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicates(keyed, "_key", shingle=4, distance=4)
+    copies = groups.filter("_key != component_id").select("_key").distinct()
+    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

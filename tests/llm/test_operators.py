@@ -261,6 +261,16 @@ def test_nearest_vectors(spark):
         assert [found[q, rank] for rank in range(1, 6)] == [(i, -s) for s, i in best]
 
 
+def test_near_copies_are_told_apart_by_text(spark):
+    # Made up: ids 2 and 3 are each shared by different texts, and some rows have no id.
+    pick = random.Random(7)
+    a, b, c, d = (" ".join(f"w{pick.randrange(10**6)}" for _ in range(900)) for _ in range(4))
+    texts = [(1, a), (2, a), (2, b), (3, c), (3, c + " end"), (None, b), (None, d), (None, d), (None, d + " end")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert len(found) == 4 and set(found) == {(1, a), (2, b), (3, c), (None, d)}
+
+
 def test_pipeline(spark, docs, empty):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
