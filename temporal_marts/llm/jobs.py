@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temporal_marts.llm import language_id, toxicity
 from temporal_marts.llm.common import WORD, id_bucket, read, small_batches, word_count
+from temporal_marts.llm.line_dedup import document_key, keep_bitmaps, kept_lines
 from temporal_marts.llm.mixing import mix
+from temporal_marts.llm.periodic_runs import periodic_runs
 from temporal_marts.llm.pieces import load_vocabulary
 from temporal_marts.llm.quality_rules import judge_quality
+from temporal_marts.llm.ranked_search import ranked_search
 from temporal_marts.llm.sentencepiece_codec import decode, encode
 from temporal_marts.llm.sharding import shard
 from temporal_marts.llm.simhash import near_duplicates
@@ -20,6 +25,11 @@ from temporal_marts.llm.vector_search import top_k
 SHARDS = 40
 
 
+def reference_sql(report: str) -> str:
+    """What a report of this module returns, as plain SQL over the tables by name."""
+    return Path(__file__).parent.joinpath("sql", f"{report}.sql").read_text(encoding="utf-8")
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic counts and the verdict of the quality rules for every document."""
     return judge_quality(read(spark, tables_dir, "documents"))
@@ -113,3 +123,47 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         decode(F.col("token_ids"), vocabulary).eqNullSafe(F.col("text")).alias("decodes"),
         "token_ids",
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by the terms they share."""
+    small_batches(spark)
+    return ranked_search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document stand in ten documents or more, and what is left without them."""
+    small_batches(spark)
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"), *document_key("doc_id", "text"))
+    found = rows.join(keep_bitmaps(docs, min_documents=10), ["document", "text_hash"], "left")
+    # Texts that lose nothing do not pass through Python.
+    changed = kept_lines(F.when(F.col("keep").isNotNull(), F.col("body")), F.col("keep"))
+    return found.select(
+        "doc_id",
+        F.size(F.split("body", "\n")).cast("long").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
+        F.sha2(F.coalesce(changed, "body"), 256).alias("kept_sha256"),
+    )
+
+
+def repetition(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the one repeated most, and digests of all and of what is left."""
+    small_batches(docs.sparkSession)
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    most = F.reduce("found.runs", F.col("found.runs")[0], lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("found.runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (
+        docs.select("doc_id", periodic_runs(F.col("text")).alias("found"))
+        .withColumn("most", F.when(F.size("found.runs") > 0, most))
+        .select(
+            "doc_id",
+            F.size("found.runs").cast("long").alias("n_runs"),
+            "most.start",
+            "most.length",
+            "most.period",
+            F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
