@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("game_logs", "game_logs_copy", "log_stage", "pit_snapshots", "snopit_snapshots",
-          "numbered_lines", "numbered_events", "numbered_snapshots")
+          "numbered_lines", "numbered_events", "numbered_snapshots", "documents", "benchmark")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
