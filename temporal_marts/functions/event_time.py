@@ -14,27 +14,23 @@ from pyspark.sql import functions as F
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
-def _group(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, ISO_PATTERN, i)
-
-
 def parse_event_time(text: Column) -> Column:
     """UTC wall-clock time of an ISO-8601 string, microseconds (more digits dropped).
 
     NULL when the text does not have the accepted form or names an impossible
-    date, time or offset.
+    date, time or offset.  The parts stand at fixed places from either end, so
+    one pattern match suffices; ``text`` should be a plain column, as it is
+    used many times.
     """
     matches = text.rlike(ISO_PATTERN)
-    year, month, day = (_group(text, i).cast("int") for i in (1, 2, 3))
-    hour, minute, second = (_group(text, i).cast("int") for i in (4, 5, 6))
-    fraction = F.substring(F.rpad(F.substring(_group(text, 7), 2, 6), 6, "0"), 1, 6)
-    seconds = F.concat(_group(text, 6), F.lit("."), fraction).cast("decimal(8,6)")
-    offset = _group(text, 8)
-    off_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_hours = F.substring(offset, 2, 2).cast("int")
-    off_minutes = F.substring(offset, 5, 2).cast("int")
-    has_offset = (offset != "") & (offset != "Z")
-    shift = F.when(has_offset, off_sign * (off_hours * 60 + off_minutes)).otherwise(F.lit(0))
+    part = lambda start, length: F.substring(text, start, length).try_cast("int")
+    year, month, day, hour, minute, second = part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), fraction).try_cast("decimal(8,6)")
+    sign = F.substring(text, -6, 1)
+    has_offset = sign.isin("+", "-")
+    off_hours, off_minutes = part(-5, 2), part(-2, 2)
+    shift = F.when(has_offset, F.when(sign == "-", -1).otherwise(1) * (off_hours * 60 + off_minutes)).otherwise(F.lit(0))
     sane = (
         (hour <= 23)
         & (minute <= 59)

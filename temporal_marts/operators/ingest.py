@@ -42,28 +42,29 @@ def parse_staged(stage: DataFrame, raw_col: str = "raw_line") -> DataFrame:
     ``missing_event_time`` (no ``datetime_iso8601`` string),
     ``bad_event_time`` (wrong form or impossible date/time).
     """
+    # Each step names what the next one uses several times, so it is computed once.
+    columns = stage.columns
     text = F.regexp_replace(F.col(raw_col), _EDGE_SPACE, "")
+    trimmed = stage.select(*columns, text.alias("_text")).select("*", F.sha2("_text", 256).alias("_digest"))
     # The parser ignores what follows the first value, so the line is followed by
     # its own digest: only a line that is one value leaves the digest second.
-    digest = F.sha2(text, 256)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = wrapped.isNotNull() & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
-    is_object = text.startswith("{") & text.endswith("}") & single & obj.isNotNull()
-    parsed = stage.select("*", obj.alias("_obj"), is_object.alias("_is_object"))
-    ts_text = _string_field(F.col("_obj"), "datetime_iso8601")
-    event_time = parse_event_time(ts_text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(',"'), F.col("_digest"), F.lit('"]')))
+    read = trimmed.select("*", wrapped.alias("_wrapped")).select("*", F.try_variant_get("_wrapped", "$[0]", "variant").alias("_obj"))
+    single = F.coalesce(F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_digest"), F.lit(False))
+    is_object = F.col("_text").startswith("{") & F.col("_text").endswith("}") & single & F.col("_obj").isNotNull()
+    fields = read.select(
+        *columns,
+        is_object.alias("_is_object"),
+        _string_field(F.col("_obj"), "datetime_iso8601").alias("_ts"),
+        *[_string_field(F.col("_obj"), f).alias(f) for f in STRING_FIELDS],
+    )
+    timed = fields.select("*", parse_event_time(F.col("_ts")).alias("datetime_iso8601"))
     reason = (
         F.when(~F.col("_is_object"), F.lit(NOT_JSON))
-        .when(ts_text.isNull(), F.lit(MISSING_EVENT_TIME))
-        .when(event_time.isNull(), F.lit(BAD_EVENT_TIME))
-    )
-    return parsed.select(
-        *stage.columns,
-        reason.alias("reason"),
-        event_time.alias("datetime_iso8601"),
-        *[_string_field(F.col("_obj"), f).alias(f) for f in STRING_FIELDS],
+        .when(F.col("_ts").isNull(), F.lit(MISSING_EVENT_TIME))
+        .when(F.col("datetime_iso8601").isNull(), F.lit(BAD_EVENT_TIME))
     )
+    return timed.select(*columns, reason.alias("reason"), "datetime_iso8601", *STRING_FIELDS)
 
 
 def rejected_lines(parsed: DataFrame, columns: list[str]) -> DataFrame:

@@ -22,6 +22,14 @@ def quarantine_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.rejected_lines(ingest.parse_staged(read_stage(spark, tables_dir)), STAGE_COLUMNS)
 
 
+def quarantine(spark: SparkSession, parsed: DataFrame, path: str) -> None:
+    """Add the rejected lines that the quarantine table at ``path`` does not hold yet."""
+    rejected = ingest.rejected_lines(parsed, STAGE_COLUMNS)
+    if sinks.path_exists(spark, path):
+        rejected = rejected.join(spark.read.schema(rejected.schema).parquet(path), STAGE_COLUMNS, "left_anti")
+    rejected.write.mode("append").parquet(path)
+
+
 def ingest_stage(
     spark: SparkSession, stage: DataFrame, satellite_path: str, quarantine_path: str, run_dir: str
 ) -> DataFrame:
@@ -34,10 +42,7 @@ def ingest_stage(
     after a stop neither lose nor repeat lines.
     """
     parsed = ingest.parse_staged(stage)
-    rejected = ingest.rejected_lines(parsed, STAGE_COLUMNS)
-    if sinks.path_exists(spark, quarantine_path):
-        rejected = rejected.join(spark.read.schema(rejected.schema).parquet(quarantine_path), STAGE_COLUMNS, "left_anti")
-    rejected.write.mode("append").parquet(quarantine_path)
+    quarantine(spark, parsed, quarantine_path)
     satellite = sinks.read_stored(spark, satellite_path, gamelogs.SATELLITE)
     known = ingest.existing_keys(satellite, stage)
     fresh = conform(ingest.new_satellite_rows(parsed, known), gamelogs.SATELLITE)

@@ -380,7 +380,10 @@ def refresh_as_of_table(spark: SparkSession, tables_dir: str, target: str, day,
         present = set()
     if prev_day not in present and prev_day >= as_date(start):
         sinks.replace_partitions(spark, as_of_pit(sats, start, prev_day), target, "as_of", spread_by=["log_file_name"])
-    previous = sinks.read_stored(spark, target, gamelogs.TRUE_PIT).where(F.col("as_of") == F.lit(prev_day))
+    if sinks.path_exists(spark, target):
+        previous = sinks.read_stored(spark, target, gamelogs.TRUE_PIT).where(F.col("as_of") == F.lit(prev_day))
+    else:  # the first day of a new table
+        previous = spark.createDataFrame([], struct_type(gamelogs.TRUE_PIT))
     rows = refresh_day(previous, sats, d)
     staged = f"{sinks.new_run_dir(spark, 'as_of_day')}/rows"
     rows.write.mode("errorifexists").parquet(staged)  # cut lineage: the target is read above

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from temporal_marts.functions.keys import as_date
 from temporal_marts.operators import checks, snapshots
 from temporal_marts.plans.common import default_calendar, log
 from temporal_marts.plans.ingest_jobs import ingest_stage, read_stage
@@ -70,22 +71,33 @@ def verify_snapshot_load(spark: SparkSession, tables_dir: str, report_dir: str |
     return write_check_reports(spark, results, report_dir)
 
 
-def nightly_refresh(spark: SparkSession, tables_dir: str, day=_dt.date(2024, 3, 31), work_dir: str | None = None) -> DataFrame:
+def _stored_table(spark: SparkSession, tables_dir: str, store: str, name: str, partition_by: str | None = None) -> str:
+    """The path of a table in the store; on the first night it is filled from ``tables_dir``."""
+    path = f"{store}/{name}"
+    if not sinks.path_exists(spark, path):
+        sinks.copy_table(gamelogs.read(spark, tables_dir, name), path, partition_by=partition_by)
+    return path
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, day=_dt.date(2024, 3, 31), store: str | None = None) -> DataFrame:
     """One night: ingest staged lines, load the day's PIT and SNOPIT snapshots,
     rebuild the cuts, audit the PIT table and run the load checks.
 
-    Works on copies of the stored tables in ``work_dir`` (a fresh folder of
-    working storage by default).  Returns one row per step and object with
-    the rows it holds afterwards.
+    ``store`` holds the satellite and the snapshot tables from night to night;
+    each run maintains them in place and may be repeated.  The stage and the
+    second satellite are read from ``tables_dir``.  Without a store, the night
+    works on copies in working storage.  Returns one row per step and object
+    with the rows it holds afterwards.
     """
-    work = work_dir or sinks.new_run_dir(spark, "nightly")
-    satellite = f"{work}/game_logs"
-    pit_path, snopit_path = f"{work}/pit_snapshots", f"{work}/snopit_snapshots"
-    sinks.copy_table(gamelogs.read(spark, tables_dir, "game_logs"), satellite)
-    sinks.copy_table(gamelogs.read(spark, tables_dir, "pit_snapshots"), pit_path, partition_by=SPEC.snapshot_date)
-    sinks.copy_table(gamelogs.read(spark, tables_dir, "snopit_snapshots"), snopit_path, partition_by=SPEC.snapshot_date)
-
-    appended = ingest_stage(spark, read_stage(spark, tables_dir), satellite, f"{work}/quarantine", f"{work}/ingest")
+    work = store or sinks.new_run_dir(spark, "nightly")
+    day = as_date(day)
+    satellite = _stored_table(spark, tables_dir, work, "game_logs")
+    pit_path, snopit_path = (
+        _stored_table(spark, tables_dir, work, name, SPEC.snapshot_date) for name in ("pit_snapshots", "snopit_snapshots")
+    )
+
+    run_dir = sinks.new_run_dir(spark, "ingest")
+    appended = ingest_stage(spark, read_stage(spark, tables_dir), satellite, f"{work}/quarantine", run_dir)
     source = sinks.read_stored(spark, satellite, gamelogs.SATELLITE)
     pit = load_snapshot(spark, source, pit_path, day, "pit")
     snopit = load_snapshot(spark, source, snopit_path, day, "snopit")
@@ -117,4 +129,6 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, day=_dt.date(2024, 3,
         row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(step).alias("step"), F.lit(obj).alias("object_name"), "row_count")
         out = row if out is None else out.unionByName(row)
     checked = reports.select(F.lit("check").alias("step"), F.col("check_name").alias("object_name"), "row_count")
-    return out.unionByName(checked)
+    # The next night changes the tables counted here, so the report is kept on its own.
+    out.unionByName(checked).coalesce(1).write.parquet(f"{run_dir}/steps")
+    return spark.read.parquet(f"{run_dir}/steps")

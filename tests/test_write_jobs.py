@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from temporal_marts.plans import ingest_jobs, load_jobs, nightly, publish_jobs
+from temporal_marts.plans import housekeeping, ingest_jobs, load_jobs, nightly, numbered_jobs, publish_jobs
 from temporal_marts.plans.reference_sql import load
 from temporal_marts.sources import sinks
 from tests.compare import assert_same, duck, spark_rows
@@ -31,6 +31,9 @@ WRITE_JOBS = {
     "sql_as_of_function": publish_jobs.sql_as_of_function,
     "publish_information_marts": publish_jobs.publish_information_marts,
     "verify_snapshot_load": nightly.verify_snapshot_load,
+    "week_end_activity": publish_jobs.week_end_activity,
+    "load_numbered_satellites": numbered_jobs.load_numbered_satellites,
+    "snapshot_housekeeping": housekeeping.snapshot_housekeeping,
 }
 
 # Rows equal in key, load second and row id may swap sequence numbers; on
