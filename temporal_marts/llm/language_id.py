@@ -25,6 +25,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST = 32
 WORDS_AT_ONCE = 20_000
+BROADCAST_ROWS = 1_000_000
 # Price of a letter that no piece stands for, alike in all languages.
 UNLISTED = 1e-9
 
@@ -142,61 +143,90 @@ class LanguageModel:
         return of.asNondeterministic()(text)
 
 
+def _expected(pieces: dict[str, int], prices: np.ndarray):
+    """How often the words of a batch use each piece in each language."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trie, used = PieceTrie(pieces), np.zeros_like(prices)
+        for batch in batches:
+            row, words = pd.factorize(batch["word"])
+            column, times = batch["language"].to_numpy(), batch["times"].to_numpy(float)
+            for i in range(0, len(words), WORDS_AT_ONCE):
+                part = words[i : i + WORDS_AT_ONCE].tolist()
+                own = (row >= i) & (row < i + len(part))
+                table = np.zeros((len(part), prices.shape[1]))
+                np.add.at(table, (row[own] - i, column[own]), times[own])
+                used += Lattice(part, trie, len(prices) - 1).expected_counts(prices, table)
+        piece, language = np.nonzero(used)
+        yield pd.DataFrame({"piece": piece, "language": language, "used": used[piece, language]})
+
+    return run
+
+
+def sampled_texts(labelled: DataFrame, text: str, language: str, max_texts: int) -> DataFrame:
+    """``language`` and ``body`` of at most ``max_texts`` different texts of each language, picked by hash."""
+    texts = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
+        F.col(language).alias("language"), F.xxhash64(text).alias("pick"), F.col(text).alias("body")
+    )
+    # Hashes are spread evenly: a threshold leaves little more than ``max_texts``
+    # a language, so no task ranks a whole language.
+    share = texts.groupBy("language").agg((1.5 * max_texts / F.approx_count_distinct("pick")).alias("share"))
+    order = W.partitionBy("language").orderBy("pick")
+    picked = checkpointed(
+        texts.select("language", "pick")
+        .join(share, "language")
+        .filter(F.col("pick") / 2.0**64 + 0.5 <= F.col("share"))
+        .groupBy("language", "pick")
+        .count()
+        .withColumn("at", F.row_number().over(order))
+        .filter(F.col("at") <= max_texts)
+        .select("language", "pick")
+    )
+    if picked.count() <= BROADCAST_ROWS:  # texts then stay where they are
+        picked = F.broadcast(picked)
+    return texts.join(picked, ["language", "pick"], "left_semi").dropDuplicates(["language", "pick"]).select("language", "body")
+
+
 def learn(
     labelled: DataFrame,
     vocabulary: Vocabulary,
     text: str = "text",
     language: str = "lang",
     max_texts: int = 400,
-    max_words: int = 200_000,
     rounds: int = 4,
 ) -> LanguageModel:
     """Piece probabilities from at most ``max_texts`` texts of each language, picked by hash.
 
-    The ``max_words`` most frequent words of each language enter learning, so
-    that no language with a word is missing from the model.  Rows without a
-    text or language are left out.
+    Every word of these texts takes part as a whole; words of more than
+    ``LONGEST`` letters are cut into parts as in prediction.  Expected counts
+    are summed in Spark, so the driver holds one number per piece and language.
+    Rows without a text or language are left out.
     """
-    order = W.partitionBy("language").orderBy("pick")
-    picked = checkpointed(
-        labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
-        .select(F.col(language).alias("language"), F.xxhash64(text).alias("pick"))
-        .distinct()
-        .withColumn("at", F.row_number().over(order))
-        .filter(F.col("at") <= max_texts)
-        .drop("at")
-    )
-    found = F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), F.lit(0))
-    counts = (
-        labelled.select(F.col(language).alias("language"), F.xxhash64(text).alias("pick"), F.col(text).alias("body"))
-        .join(picked, ["language", "pick"], "left_semi")
-        .dropDuplicates(["language", "pick"])
-        .select("language", F.explode(found).alias("word"))
-        .groupBy("language", F.substring("word", 1, LONGEST).alias("word"))
-        .count()
-        .withColumn("at", F.row_number().over(W.partitionBy("language").orderBy(F.desc("count"), "word")))
-        .filter(F.col("at") <= max_words)
-        .drop("at")
-        .toPandas()
-        .sort_values("word")
+    word = F.explode(F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), F.lit(0)))
+    parts = f"explode(transform(sequence(0, (length(word) - 1) div {LONGEST}), i -> substring(word, int({LONGEST} * i + 1), {LONGEST})))"
+    words = checkpointed(
+        sampled_texts(labelled, text, language, max_texts)
+        .select("language", word.alias("word"))
+        .select("language", F.expr(parts).alias("word"))
+        .groupBy("language", "word")
+        .agg(F.count("*").alias("times"))
     )
-    languages = tuple(sorted(counts["language"].unique()))
-    column = pd.Categorical(counts["language"], languages).codes
-    row, words = pd.factorize(counts["word"])
-    times = counts["count"].to_numpy(float)
+    languages = tuple(sorted(r["language"] for r in words.select("language").distinct().collect()))
+    number = F.array_position(F.lit(list(languages)), F.col("language")) - 1 if languages else F.lit(0)
+    counted = words.select("word", number.cast("int").alias("language"), "times")
     pieces = [p for p, plain in zip(vocabulary.pieces, vocabulary.plain) if plain and p.lower() == p]
     numbers = {p: i for i, p in enumerate(pieces) if p.strip(SPACE).isalpha() or p == SPACE}
     prices = np.full((len(pieces) + 1, max(len(languages), 1)), 1 / len(pieces))
     prices[-1] = UNLISTED
-    trie = PieceTrie(numbers)
     for _ in range(rounds if languages else 0):
+        sums = (
+            counted.mapInPandas(_expected(numbers, prices), "piece int, language int, used double")
+            .groupBy("piece", "language")
+            .agg(F.sum("used").alias("used"))
+            .toPandas()
+        )
         used = np.zeros_like(prices)
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            part = words[i : i + WORDS_AT_ONCE].tolist()
-            a, b = np.searchsorted(row, [i, i + len(part)])
-            table = np.zeros((len(part), len(languages)))
-            table[row[a:b] - i, column[a:b]] = times[a:b]
-            used += Lattice(part, trie, len(pieces)).expected_counts(prices, table)
+        used[sums["piece"], sums["language"]] = sums["used"]
         # Pieces that a language lacks keep a small share of their overall use.
         used[-1] = 0
         overall = used.sum(axis=1, keepdims=True) / used.sum()

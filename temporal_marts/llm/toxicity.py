@@ -2,18 +2,19 @@
 
 The lexicon comes from labelled texts: words far more frequent in toxic ones.
 Its trie is intersected with Levenshtein automata, so one walk along a word
-finds every term within one edit.  A hit counts as quoted if quotation marks
-surround it, or if a word of reporting or disapproval stands near it; quoted
-and direct hits, exact and misspelt ones, enter a logistic regression as
-separate features.
+finds every term within a few edits.  Words that clean texts use in their own
+right are no misspellings.  A hit counts as quoted if it stands between a pair
+of quotation marks, or near a word that surrounds terms in clean texts rather
+than toxic ones, as words of reporting and disapproval do.  Quoted and direct
+hits, exact and misspelt ones, enter a logistic regression as separate features.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -25,27 +26,31 @@ from temporal_marts.llm.common import checkpointed
 
 EDGES = "\"'`.,;:!?()[]{}<>*#$%&|=+~^_/\\-“”‘’«»„‚…—–"
 QUOTES = re.compile("[\"“”«»„]")
-# Words that report or reject what somebody else said.
-REPORTING = frozenset(
-    "said says called calls wrote writes quote quoted word term slur insult insults offensive "
-    "sagte nannte schrieb wort dit appelle mot insulte dijo llamó palabra insulto".split()
-)
+# The marks that end a quotation, by the mark that opens it.
+CLOSING = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«"}
 WINDOW = 6
 MEMORY = 200_000
 
 
+def edits_allowed(length: int) -> int:
+    """How many edits may separate a misspelling from a term of ``length`` letters."""
+    return 0 if length < 4 else 1 if length < 7 else 2
+
+
 class FuzzyLexicon:
     """A trie of terms intersected with the Levenshtein automata of their spellings.
 
     A state holds the trie nodes that the letters so far can reach with the
-    fewest edits each.  States are built when a word first leads there.
+    fewest edits each.  Two swapped letters are one edit; between them, a state
+    holds the node behind both and the letter still due.  States are built when
+    a word first leads there.
     """
 
-    def __init__(self, terms: Sequence[str], max_edits: int = 1, min_fuzzy_length: int = 5):
-        self.max_edits, self.min_fuzzy_length = max_edits, min_fuzzy_length
+    def __init__(self, terms: Sequence[str], allowed: Callable[[int], int] = edits_allowed):
         self.children: list[dict[str, int]] = [{}]
         self.term: list[int | None] = [None]
-        self.lengths = [len(t) for t in terms]
+        self.allowed = [allowed(len(t)) for t in terms]
+        self.max_edits = max(self.allowed, default=0)
         for number, term in enumerate(terms):
             node = 0
             for letter in term:
@@ -61,11 +66,11 @@ class FuzzyLexicon:
     def _forget(self) -> None:
         self.states: dict[frozenset, int] = {}
         self.steps: list[dict[str, int]] = []
-        self.reached: list[dict[int, int]] = []
+        self.reached: list[dict] = []
         self.start = self._state({0: 0})
 
-    def _state(self, reached: dict[int, int]) -> int:
-        waiting = list(reached)
+    def _state(self, reached: dict) -> int:
+        waiting = [at for at in reached if isinstance(at, int)]
         while waiting:  # a term's letter may be missing from the word
             node = waiting.pop()
             edits = reached[node] + 1
@@ -81,10 +86,17 @@ class FuzzyLexicon:
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
-        after: dict[int, int] = {}
+        after: dict[int | tuple[int, str], int] = {}
         for node, edits in self.reached[state].items():
-            moves = [(child, edits + (letter != own)) for own, child in self.children[node].items()]
-            for to, cost in [*moves, (node, edits + 1)]:
+            if isinstance(node, tuple):
+                moves = [(node[0], edits)] if node[1] == letter else []
+            else:
+                moves = [(child, edits + (letter != own)) for own, child in self.children[node].items()]
+                moves.append((node, edits + 1))
+                for own, child in self.children[node].items():
+                    if letter != own and letter in self.children[child]:
+                        moves.append(((self.children[child][letter], own), edits + 1))
+            for to, cost in moves:
                 if cost <= self.max_edits and cost < after.get(to, self.max_edits + 1):
                     after[to] = cost
         self.steps[state][letter] = out = self._state(after)
@@ -104,7 +116,7 @@ class FuzzyLexicon:
         found = [
             (edits, self.term[node])
             for node, edits in self.reached[state].items()
-            if self.term[node] is not None and (not edits or self.lengths[self.term[node]] >= self.min_fuzzy_length)
+            if isinstance(node, int) and self.term[node] is not None and edits <= self.allowed[self.term[node]]
         ]
         if not found:
             return None
@@ -113,68 +125,104 @@ class FuzzyLexicon:
 
 
 class Hits(dict):
-    """What each word as written matches; forgets everything when it holds too many."""
+    """What each word as written matches; forgets everything when it holds too many.
 
-    def __init__(self, lexicon: FuzzyLexicon):
-        self.lexicon = lexicon
+    ``ordinary`` words are none, however close they are to a term.
+    """
+
+    def __init__(self, lexicon: FuzzyLexicon, ordinary: frozenset[str] = frozenset()):
+        self.lexicon, self.ordinary = lexicon, ordinary
 
     def __missing__(self, word: str) -> tuple[int, int] | None:
         if len(self) > MEMORY:
             self.clear()
-        self[word] = found = self.lexicon.match(word.strip(EDGES))
+        bare = word.strip(EDGES)
+        self[word] = found = None if bare in self.ordinary else self.lexicon.match(bare)
         return found
 
 
-def is_quoted(words: list[str], at: int) -> bool:
-    """Whether quotation marks surround the word, or a reporting word stands near it."""
-    before, after = words[max(at - WINDOW, 0) : at], words[at + 1 : at + 1 + WINDOW]
-    if any(w.strip(EDGES) in REPORTING for w in before + after):
-        return True
-    opened = QUOTES.search(" ".join(before)) or QUOTES.match(words[at])
-    closed = QUOTES.search(" ".join(after)) or QUOTES.search(words[at][1:])
-    return bool(opened and closed)
+def quotations(words: list[str]) -> list[bool]:
+    """Which words stand between a pair of quotation marks.
+
+    A straight mark opens before a word and closes after one; a mark without
+    its partner counts for nothing.
+    """
+    quoted = [False] * len(words)
+    begin, due = 0, ""
+    for at, word in enumerate(words):
+        for mark in QUOTES.finditer(word):
+            before, after = word[: mark.start()].strip(EDGES), word[mark.end() :].strip(EDGES)
+            if due and mark[0] in due and (mark[0] != '"' or before or not after):
+                quoted[begin : at + 1] = [True] * (at + 1 - begin)
+                due = ""
+            elif mark[0] in CLOSING and not before and (after or mark[0] != '"'):
+                begin, due = at, CLOSING[mark[0]]
+    return quoted
 
 
-def features(text: str | None, hits: Hits, weights: np.ndarray) -> list[float]:
-    """Direct and quoted hits, exact and misspelt, by term weight; distinct terms; density."""
-    words = (text or "").lower().split()
-    sums, terms = [0.0] * 4, set()
-    for at in [i for i, w in enumerate(words) if hits[w] is not None]:
-        term, edits = hits[words[at]]
-        quoted = is_quoted(words, at)
-        sums[2 * quoted + (edits > 0)] += weights[term]
-        if not quoted and not edits:
-            terms.add(term)
-    direct = sums[0] + sums[1]
-    return [*map(math.log1p, sums), math.log1p(len(terms)), math.log1p(100 * direct / max(len(words), 1))]
+def around(words: list[str], at: int) -> list[str]:
+    """The words near one place, without the marks at their edges."""
+    return [w.strip(EDGES) for w in words[max(at - WINDOW, 0) : at] + words[at + 1 : at + 1 + WINDOW]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``reporting`` words mark a hit near them as quoted; ``ordinary`` words are no misspellings."""
+
     terms: tuple[str, ...]
     weights: tuple[float, ...]
-    coefficients: tuple[float, ...]
+    ordinary: frozenset[str] = frozenset()
+    reporting: frozenset[str] = frozenset()
+    coefficients: tuple[float, ...] = ()
+
+    def hits(self) -> Hits:
+        return Hits(FuzzyLexicon(self.terms), self.ordinary)
+
+    def features_of(self, text: str | None, hits: Hits) -> list[float]:
+        """Direct and quoted hits, exact and misspelt, by term weight; distinct terms; density."""
+        words = (text or "").lower().split()
+        sums, terms = [0.0] * 4, set()
+        found = [i for i, w in enumerate(words) if hits[w] is not None]
+        marked = quotations(words) if found else []
+        for at in found:
+            term, edits = hits[words[at]]
+            quoted = marked[at] or not self.reporting.isdisjoint(around(words, at))
+            sums[2 * quoted + (edits > 0)] += self.weights[term]
+            if not quoted and not edits:
+                terms.add(term)
+        direct = sums[0] + sums[1]
+        return [*map(math.log1p, sums), math.log1p(len(terms)), math.log1p(100 * direct / max(len(words), 1))]
 
     def features(self, text: Column) -> Column:
-        terms, weights = self.terms, np.array(self.weights)
-
         @F.pandas_udf("array<double>")
         def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            hits = Hits(FuzzyLexicon(terms))
+            hits = self.hits()
+            for texts in batches:
+                yield pd.Series([self.features_of(t, hits) for t in texts])
+
+        return of(text)
+
+    def neighbours(self, text: Column) -> Column:
+        """The different words around the hits of a text that stand in no quotation marks."""
+
+        @F.pandas_udf("array<string>")
+        def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            hits = self.hits()
             for texts in batches:
-                yield pd.Series([features(t, hits, weights) for t in texts])
+                split = [(t or "").lower().split() for t in texts]
+                yield pd.Series([sorted({n for i, w in enumerate(words) if hits[w] for n in around(words, i)}) for words in split])
 
         return of(text)
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic; a NULL text scores as an empty one."""
-        terms, weights, fitted = self.terms, np.array(self.weights), np.array(self.coefficients)
+        fitted = np.array(self.coefficients)
 
         @F.pandas_udf("double")
         def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            hits = Hits(FuzzyLexicon(terms))
+            hits = self.hits()
             for texts in batches:
-                rows = np.array([[1.0, *features(t, hits, weights)] for t in texts]).reshape(len(texts), len(fitted))
+                rows = np.array([[1.0, *self.features_of(t, hits)] for t in texts]).reshape(len(texts), len(fitted))
                 yield pd.Series(1 / (1 + np.exp(-np.clip(rows @ fitted, -500, 500))))
 
         return of(text)
@@ -223,14 +271,15 @@ def learn(
     text: str = "text",
     label: str = "toxic",
     max_rows: int = 6000,
-    max_terms: int = 400,
     min_texts: int = 3,
     population: dict[int, int] | None = None,
 ) -> ToxicityModel:
     """Lexicon and coefficients from at most ``max_rows`` texts of each label, picked by hash.
 
     A repeated text counts once per label.  Rows without a text or with a label other than 0 and 1 are left out.
-    Without toxic examples every text scores near 0.
+    Without toxic examples every text scores near 0, and so it does without labels.
+
+    The lexicon holds every word of ``min_texts`` toxic texts, and half a percent of all, that is far rarer in clean ones.
 
     The intercept is set for the share of toxic texts in ``population``, the
     number of texts of each label, whatever their share in the sample.  It is
@@ -258,23 +307,47 @@ def learn(
     words = F.array_distinct(F.transform(F.split(F.lower("body"), r"\s+"), lambda w: F.btrim(w, F.lit(EDGES))))
     rate = lambda n, total: (n + 0.5) / (total + 1)
     weight = F.log(rate(F.col("toxic"), toxic) / rate(F.col("clean"), clean))
-    lexicon = (
+    counted = checkpointed(
         sample.select("label", F.explode(words).alias("word"))
         .filter(F.length("word") > 2)
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .withColumn("weight", weight)
-        .filter((F.col("toxic") >= min_texts) & (F.col("toxic") >= 0.005 * toxic) & (F.col("weight") > 2))
-        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "word")
-        .limit(max_terms)
+    )
+    telling = (F.col("toxic") >= min_texts) & (F.col("toxic") >= 0.005 * toxic) & (F.col("weight") > 2)
+    lexicon = counted.filter(telling).orderBy(F.desc(F.col("weight") * F.col("toxic")), "word").collect()
+    draft = ToxicityModel(tuple(r["word"] for r in lexicon), tuple(r["weight"] for r in lexicon))
+
+    # Words of several clean texts that only look like a term.
+    @F.pandas_udf("boolean")
+    def resembles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hits = draft.hits()
+        for spelled in batches:
+            yield spelled.map(lambda w: hits[w] is not None and hits[w][1] > 0)
+
+    usual = counted.filter((F.col("clean") >= min_texts) & (F.col("weight") < 0)).filter(resembles("word")).select("word").collect()
+    draft = replace(draft, ordinary=frozenset(r["word"] for r in usual))
+    # Of the texts with a term, those that are clean mostly report it; their words around it tell.
+    near = checkpointed(sample.select("label", draft.neighbours(F.col("body")).alias("near")).filter(F.size("near") > 0))
+    with_hits = {r["label"]: r["count"] for r in near.groupBy("label").count().collect()}
+    contrast = F.log(rate(F.col("clean"), with_hits.get(0, 0)) / rate(F.col("toxic"), with_hits.get(1, 0)))
+    reporting = (
+        near.select("label", F.explode("near").alias("word"))
+        .filter(F.length("word") > 2)
+        .groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .filter((F.col("clean") >= 2 * min_texts) & (contrast > 2))
+        .select("word")
         .collect()
     )
-    terms, weights = tuple(r["word"] for r in lexicon), tuple(r["weight"] for r in lexicon)
-    draft = ToxicityModel(terms, weights, ())
+    draft = replace(draft, reporting=frozenset(r["word"] for r in reporting))
+
     seen = sample.select("label", draft.features(F.col("body")).alias("features")).collect()
-    rows = np.array([r["features"] for r in seen]).reshape(len(seen), 6)
+    if not seen:
+        return replace(draft, coefficients=(math.log(1e-4), *[0.0] * 6))
+    rows = np.array([r["features"] for r in seen])
     fitted = logistic_regression(rows, np.array([r["label"] for r in seen]))
     if toxic and clean:
         population = population or available
         fitted[0] += math.log(population[1] / population[0]) - math.log(toxic / clean)
-    return ToxicityModel(terms, weights, tuple(fitted.tolist()))
+    return replace(draft, coefficients=tuple(fitted.tolist()))

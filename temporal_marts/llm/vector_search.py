@@ -12,6 +12,7 @@ blocks of both.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 from temporal_marts.llm.common import checkpointed
 
 CELLS = 256
+# Components beyond this count as this large, so that every score can be summed exactly.
+LARGEST = 1e15
 
 
 def whole_vectors(vectors: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
     """``id`` and ``vector``, each component times ``scale`` and rounded down.
 
     Leaves out rows without an id, a vector or a finite value in each component.
+    Components beyond plus or minus ``LARGEST`` count as that.
     A repeated id keeps the smallest of its vectors.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -36,13 +40,18 @@ def whole_vectors(vectors: DataFrame, id_column: str, vector: str, scale: int) -
         vectors.filter(F.col(id_column).isNotNull() & finite & (F.size(vector) > 0))
         .select(
             F.col(id_column).cast("long").alias("id"),
-            F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
+            F.transform(vector, lambda x: F.floor(F.greatest(F.least(x.cast("double"), F.lit(LARGEST)), F.lit(-LARGEST)) * scale)).alias("vector"),
         )
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
     )
 
 
+def in_blocks(vectors: DataFrame, rows: int) -> DataFrame:
+    """``ids`` and ``matrix`` of blocks of up to ``rows`` vectors; their number follows the number of vectors alone."""
+    return vectors.coalesce(max(math.ceil(vectors.count() / rows), 1)).mapInPandas(_blocks(rows), "ids binary, matrix binary")
+
+
 def _blocks(rows: int):
     """Packs the rows of a partition into blocks: ids and one matrix of components."""
 
@@ -127,12 +136,13 @@ def top_k(
     vector: str = "embedding",
     scale: int = 256,
     query_block: int = 512,
-    block: int = 16384,
+    block: int = 4096,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` best vectors for each query.
 
     The score is the inner product of the vectors after ``scale``; ties go to
-    the smaller id.  A query never finds its own id.  Vectors that are NULL,
+    the smaller id.  Scores too large for 64 bits are ranked exactly and
+    returned as the nearest number that fits.  A query never finds its own id.  Vectors that are NULL,
     empty, or hold NULL or non-finite components take no part on either side,
     and vectors only meet vectors of their own length.
     """
@@ -147,11 +157,10 @@ def top_k(
         .agg(F.min("id").alias("first"), F.collect_list("id").alias("ids"))
     )
     file = (
-        entries.select(F.col("first").alias("id"), "vector")
-        .mapInPandas(_blocks(block), "ids binary, matrix binary")
+        in_blocks(entries.select(F.col("first").alias("id"), "vector"), block)
         .mapInPandas(_approximation_file, "ids binary, cells binary, low binary, width binary")
     )
-    blocks = asked.mapInPandas(_blocks(query_block), "ids binary, matrix binary").withColumnRenamed("ids", "query_ids")
+    blocks = in_blocks(asked, query_block).withColumnRenamed("ids", "query_ids")
     # The stated queries against all rows, a block of each at a time.
     race = checkpointed(
         file.crossJoin(blocks).mapInPandas(_race(k + 1), "query_id long, first long, least double, most double")
@@ -164,7 +173,10 @@ def top_k(
         .agg(F.min("least").alias("enough"), F.count("*").alias("n"))
     )
     survivors = race.join(enough, "query_id").filter((F.col("n") <= k) | (F.col("most") >= F.col("enough")))
-    products = F.zip_with("asked", "vector", lambda x, y: x * y)
+    wide = lambda x: x.cast("decimal(38,0)")
+    products = F.zip_with("asked", "vector", lambda x, y: wide(x.cast("decimal(19,0)") * y.cast("decimal(19,0)")))
+    exact = F.aggregate(products, wide(F.lit(0)), lambda total, x: wide(total + x))
+    fitting = F.greatest(F.least("score", wide(F.lit(2**63 - 1))), wide(F.lit(-(2**63)))).cast("long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         survivors.select("query_id", "first")
@@ -173,10 +185,10 @@ def top_k(
         .select(
             "query_id",
             F.explode("ids").alias("vec_id"),
-            F.aggregate(products, F.lit(0).cast("long"), lambda total, x: total + x).alias("score"),
+            exact.alias("score"),
         )
         .filter("vec_id != query_id")
         .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        .select("query_id", "rank", "vec_id", fitting.alias("score"))
     )

@@ -19,7 +19,7 @@ from temporal_marts.llm.sharding import assign, cuts, shard
 from temporal_marts.llm.simhash import fingerprint, links_below, near_duplicates
 from temporal_marts.llm.substring_dedup import drop_repeats
 from temporal_marts.llm.url_filter import filter_urls
-from temporal_marts.llm.vector_search import top_k
+from temporal_marts.llm.vector_search import in_blocks, top_k
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string"
 
@@ -49,35 +49,54 @@ def empty(spark):
 
 def test_automaton_finds_the_nearest_term():
     def edits(a: str, b: str) -> int:
-        row = list(range(len(b) + 1))
+        rows = [list(range(len(b) + 1))]
         for i, x in enumerate(a, 1):
-            last, row = row, [i]
+            rows.append([i])
             for j, y in enumerate(b, 1):
-                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
-        return row[-1]
+                swapped = i > 1 and j > 1 and a[i - 2] == y != x == b[j - 2]
+                steps = [rows[-2][j] + 1, rows[-1][-1] + 1, rows[-2][j - 1] + (x != y)]
+                rows[-1].append(min([*steps, rows[-3][j - 2] + 1] if swapped else steps))
+        return rows[-1][-1]
 
     pick = random.Random(2)
     word = lambda n: "".join(pick.choices("abcd", k=pick.randint(n, 7)))
     for most in (1, 2):
         terms = sorted({word(1) for _ in range(6)})
-        lexicon = toxicity.FuzzyLexicon(terms, most, 1)
+        lexicon = toxicity.FuzzyLexicon(terms, lambda length: most)
         for w in (word(0) for _ in range(300)):
             nearest, found = min(edits(w, t) for t in terms), lexicon.match(w)
             assert (found[1] if found else most + 1) == min(nearest, most + 1)
 
 
-def test_quoted_hits_are_told_apart():
-    words = 'he called them "stupid people" yesterday'.split()
-    assert toxicity.is_quoted(words, 3)
-    assert not toxicity.is_quoted("you are stupid people".split(), 2)
+def test_misspellings_by_length():
+    lexicon = toxicity.FuzzyLexicon(["gronkle", "scum", "oaf"])
+    found = {w: lexicon.match(w) for w in ("gronkel", "gr0nkl3", "scvm", "scvn", "oat", "gr0nk13")}
+    assert found == {"gronkel": (0, 1), "gr0nkl3": (0, 2), "scvm": (1, 1), "scvn": None, "oat": None, "gr0nk13": None}
+
+
+def test_quotation_marks_pair_up():
+    quoted = lambda text: [w for w, q in zip(text.split(), toxicity.quotations(text.split())) if q]
+    assert quoted('he called them "stupid people" yesterday') == ['"stupid', 'people"']
+    assert quoted('"hello" you stupid gronkle go "away"') == ['"hello"', '"away"']
+    assert quoted("„du Gronkle“ sagte er, « toi » “and you” «") == ["„du", "Gronkle“", "«", "toi", "»", "“and", "you”"]
+    assert quoted('a stray " or 5" long') == []
 
 
 def test_toxicity_learns(spark, empty):
-    made_up = [(f"you are a total gronkle {i}", 1) for i in range(30)] + [(f"a fine day {i}", 0) for i in range(60)]
+    made_up = [(f"what a gronkle {i}", 1) for i in range(30)] + [(f"what a fine day {i}", 0) for i in range(600)]
+    made_up += [(f"in print {i}: somebody wrote gronkle", 0) for i in range(20)]
     model = toxicity.learn(spark.createDataFrame(made_up, "text string, toxic int"))
-    texts = spark.createDataFrame([("what a gronkel",), ("what a gronkles",), ("what a day",), (None,)], "text string")
+    assert "wrote" in model.reporting and "what" not in model.reporting
+    asked = ["what a gronkel", "what a gr0nkl3", "in a word you are a gronkle", '"hello" you gronkle go "away"', "they wrote gronkle", "what a day", None]
+    texts = spark.createDataFrame([(t,) for t in asked], "text string")
     found = [r[0] >= 0.5 for r in texts.select(model.score(texts.text)).collect()]
-    assert found == [False, True, False, False]
+    assert found == [True, True, True, True, False, False, False]
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    model = toxicity.learn(spark.createDataFrame([], "text string, toxic int"))
+    texts = spark.createDataFrame([("you gronkle",), (None,)], "text string")
+    assert all(r[0] < 0.01 for r in texts.select(model.score(texts.text)).collect())
 
 
 def test_toxicity_keeps_the_share_of_toxic_texts(spark):
@@ -165,10 +184,25 @@ def test_language_of_odd_texts(spark, docs, empty):
 
 def test_languages_with_rare_words_are_learned(spark):
     texts = [("one two three four five " * 9, "en"), ("дом лес река", "ru")]
-    model = language_id.learn(spark.createDataFrame(texts, "text string, lang string"), load_vocabulary(), max_words=4)
+    model = language_id.learn(spark.createDataFrame(texts, "text string, lang string"), load_vocabulary())
     assert model.languages == ("en", "ru")
 
 
+def test_long_words_are_learned_to_their_end(spark):
+    # Made up: the languages differ only after 150 letters without a space.
+    texts = [("a" * 150 + "der" * 20, "x"), ("a" * 150 + "ung" * 20, "y")]
+    model = language_id.learn(spark.createDataFrame(texts, "text string, lang string"), load_vocabulary())
+    asked = spark.createDataFrame([("derder",), ("ungung",)], "text string")
+    assert [r[0].language for r in asked.select(model.predict(asked.text)).collect()] == ["x", "y"]
+
+
+def test_sampled_texts(spark):
+    texts = [(f"text {i % 700}", "a" if i % 50 else "b") for i in range(2100)] + [(None, "a"), ("x", None)]
+    sampled = language_id.sampled_texts(spark.createDataFrame(texts, "text string, lang string"), "text", "lang", 20)
+    found = [tuple(r) for r in sampled.collect()]
+    assert len(set(found)) == len(found) and sorted(lang for lang, _ in found) == ["a"] * 20 + ["b"] * 14
+
+
 def test_encoding_round_trip(docs, empty):
     vocabulary = load_vocabulary()
     encoded = encode(docs, vocabulary, chunk=500)
@@ -261,6 +295,20 @@ def test_nearest_vectors(spark):
         assert [found[q, rank] for rank in range(1, 6)] == [(i, -s) for s, i in best]
 
 
+def test_nearest_of_huge_vectors(spark):
+    vectors = [(1, [1e17, 1.0]), (2, [1e14, 0.0]), (3, [-1e300, 0.0]), (4, [2.0, 1.0]), (5, [1.0, 3.0])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k(table, table.filter("vec_id in (1, 5)"), 4).collect()}
+    most = 2**63 - 1
+    assert [found[1, rank] for rank in (1, 2, 3, 4)] == [(2, most), (4, most), (5, most), (3, -most - 1)]
+    assert found[5, 1] == (1, most) and found[5, 3] == (4, 256 * 256 * 5)
+
+
+def test_blocks_follow_the_number_of_vectors(spark):
+    vectors = spark.range(100).selectExpr("id", "array(double(id)) AS vector")
+    assert [in_blocks(vectors.repartition(n), 40).count() <= 5 for n in (1, 16, 64)] == [True] * 3
+
+
 def test_near_copies_are_told_apart_by_text(spark):
     # Made up: ids 2 and 3 are each shared by different texts, and some rows have no id.
     pick = random.Random(7)
