@@ -4,11 +4,11 @@ Both satellites are streamed and reduced, with a streaming aggregation, to
 change points per ``(key, day)``: rows first visible that day and their
 latest load second.  The aggregation state lives in the checkpoint and is
 never dropped, so a row loaded days before rows already seen still updates
-its day.  Each micro-batch emits the groups it changed; ``foreachBatch``
-records them under the batch id and rebuilds the PIT rows of every key in
-the touched hash buckets, replacing those bucket partitions of the output.
-A late row therefore corrects every date from its load date on, and a replay
-of a batch rewrites the same partitions with the same rows.
+its day.  Each micro-batch emits the groups it changed.  ``foreachBatch``
+records them and rebuilds the PIT rows of their keys alone; both go to change
+tables (:mod:`temporal_marts.sources.change_table`), so a late row corrects
+every date from its load date on and rewrites no other key.  A replay of a
+batch records the same changes again.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from temporal_marts.functions.keys import SourceSpec, as_date, load_second, loaded_by, utc_date
 from temporal_marts.operators.as_of import DAY, KEY, pit_from_points
 from temporal_marts.sources import gamelogs, sinks
-from temporal_marts.sources.layouts import struct_type
+from temporal_marts.sources.change_table import ChangeTable
 from temporal_marts.sources.layouts import struct_type
 
-BUCKETS = 64
+COMPACT_EVERY = 32
 
 
 def satellite_stream(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,29 +59,27 @@ def change_point_stream(streams: Sequence[tuple[DataFrame, SourceSpec]], start,
     return rows.groupBy(KEY, DAY).agg(*aggs)
 
 
-def _bucket(col) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
+def pit_table(spark: SparkSession, work_dir: str) -> ChangeTable:
+    """The true PIT table that the stream maintains in ``work_dir``."""
+    return ChangeTable(spark, f"{work_dir}/pit_as_of", struct_type(gamelogs.TRUE_PIT), [gamelogs.LOGS.key])
 
 
 def upkeep_batch(
-    spark: SparkSession, updates: DataFrame, batch_id: int, specs: Sequence[SourceSpec], end, work_dir: str
+    spark: SparkSession, updates: DataFrame, batch_id: int, specs: Sequence[SourceSpec], end, work_dir: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Record one batch of changed groups and rebuild the touched buckets."""
-    points_path, out_path = f"{work_dir}/change_points", f"{work_dir}/pit_as_of"
-    recorded = updates.select("*", _bucket(KEY).alias("_bucket"), F.lit(int(batch_id)).alias("batch_id"))
-    sinks.replace_partitions(spark, recorded, points_path, "batch_id")
-    batch_path = f"{points_path}/batch_id={int(batch_id)}"
-    if not sinks.path_exists(spark, batch_path):
+    """Record one batch of changed groups and the PIT rows of their keys."""
+    points = ChangeTable(spark, f"{work_dir}/change_points", updates.schema, [KEY, DAY])
+    table = pit_table(spark, work_dir)
+    points.record(updates, batch_id)
+    touched = points.change(batch_id).select(KEY).distinct()
+    if touched.isEmpty():
         return  # no row of the batch had a key and a load time
-    touched = spark.read.parquet(batch_path).select("_bucket").distinct()
-    history = spark.read.parquet(points_path).join(touched, on="_bucket", how="left_semi")
-    value_cols = [c for c in updates.columns if c not in (KEY, DAY)]
-    latest = history.groupBy("_bucket", KEY, DAY).agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
-    ).select("_bucket", KEY, DAY, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-    rows = pit_from_points(latest, specs, end)
-    rows = rows.select("*", _bucket(F.col(specs[0].key)).alias("_bucket"))
-    sinks.replace_partitions(spark, rows, out_path, "_bucket", spread_by=[specs[0].key])
+    history = points.current().join(touched, KEY, "left_semi")
+    table.record(pit_from_points(history, specs, end), batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        points.compact(batch_id)
+        table.compact(batch_id)
 
 
 def stream_pit_as_of(
@@ -93,6 +91,7 @@ def stream_pit_as_of(
     max_files_per_trigger: int | None = None,
     file_globs: tuple[str, str] = ("game_logs.parquet", "game_logs_copy.parquet"),
     satellite_dirs: tuple[str, str] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the upkeep stream over both satellites until they are consumed; return the table.
 
@@ -114,7 +113,7 @@ def stream_pit_as_of(
     specs = [spec, spec]
     query = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: upkeep_batch(spark, df, batch_id, specs, end, work_dir))
+        .foreachBatch(lambda df, batch_id: upkeep_batch(spark, df, batch_id, specs, end, work_dir, compact_every))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -122,6 +121,4 @@ def stream_pit_as_of(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    if not sinks.path_exists(spark, f"{work_dir}/pit_as_of"):
-        return spark.createDataFrame([], struct_type(gamelogs.TRUE_PIT))
-    return sinks.read_stored(spark, f"{work_dir}/pit_as_of", gamelogs.TRUE_PIT)
+    return pit_table(spark, work_dir).current()
