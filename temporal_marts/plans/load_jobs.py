@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temporal_marts.functions.dates import calendar, date_range
-from temporal_marts.functions.keys import as_date, utc_date
+from temporal_marts.functions.keys import as_date, loaded_by, utc_date
 from temporal_marts.operators import checks, hub, snapshots
 from temporal_marts.operators.as_of import as_of_pit, refresh_day
 from temporal_marts.plans.common import (
@@ -181,6 +181,47 @@ def snapshot_refresh(
     return backfill_range(spark, gamelogs.read(spark, tables_dir, "game_logs"), target, start, end, "pit")
 
 
+def load_day_digests(src: DataFrame, start, end) -> dict[_dt.date, tuple[int, int]]:
+    """Per UTC load day up to ``end``: the rows loaded then and a digest of their pointers.
+
+    Days before ``start`` count as ``start``, where their rows first appear.
+    One entry a day, from one scan of the pointer columns.
+    """
+    day = F.greatest(utc_date(SPEC.load_ts), F.lit(as_date(start)))
+    digest = F.sum(F.pmod(F.xxhash64(*LINE), F.lit(2**31)))
+    loaded = src.where(F.col(SPEC.load_ts).isNotNull() & loaded_by(SPEC.load_ts, as_date(end)))
+    return {r.day: (r.n, r.digest) for r in loaded.groupBy(day.alias("day")).agg(F.count("*").alias("n"), digest.alias("digest")).collect()}
+
+
+def snapshot_catch_up(
+    spark: SparkSession, tables_dir: str, start=_dt.date(2024, 3, 1), end=_dt.date(2024, 3, 31), target: str | None = None
+) -> DataFrame:
+    """Bring stored daily PIT snapshots up to date after late rows; write only the dates that changed.
+
+    A row stands in every snapshot from its load day on.  The table keeps what
+    each load day held at the last run, beside it in ``<target>_load_days``;
+    the first day that differs now is the first date to rebuild.  Without that
+    record, as on the first run, the whole range is rebuilt.
+    """
+    target = target or _working_copy(spark, tables_dir, "pit_snapshots", "pit_catch_up")
+    src = gamelogs.read(spark, tables_dir, "game_logs")
+    record = f"{target}_load_days"
+    now, before = load_day_digests(src, start, end), {}
+    span = (as_date(start), as_date(end))
+    if sinks.path_exists(spark, f"{record}/_SUCCESS"):
+        rows = spark.read.parquet(record).collect()
+        before = {r.day: (r.n, r.digest) for r in rows if (r.first, r.last) == span}
+    changed = min((day for day in now.keys() | before.keys() if now.get(day) != before.get(day)), default=None)
+    if not before:
+        changed = span[0]
+    if changed is not None:
+        backfill_range(spark, src, target, changed, end, "pit")
+        log.info("rebuilt snapshots from %s on", changed)
+        rows = [(*span, day, *held) for day, held in now.items()]
+        spark.createDataFrame(rows, "first date, last date, day date, n long, digest long").coalesce(1).write.mode("overwrite").parquet(record)
+    return sinks.read_stored(spark, target, gamelogs.PIT)
+
+
 def backfill_snopit_range(
     spark: SparkSession, tables_dir: str, start=_dt.date(2024, 3, 1), end=_dt.date(2024, 3, 31), target: str | None = None
 ) -> DataFrame:

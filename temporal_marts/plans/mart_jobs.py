@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from temporal_marts.functions.keys import as_date, loaded_by
 from temporal_marts.operators import event_reports, marts, snapshots
@@ -50,6 +51,36 @@ def stored_sequence_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.stored_sequence_mart(pointers, lines, events, gamelogs.LOGS, A_PAYLOAD, B_PAYLOAD)
 
 
+def store_bucketed(df: DataFrame, table: str, by: list[str], buckets: int) -> DataFrame:
+    """``df`` as a catalog table of one sorted file per bucket of ``by``; replaces an earlier one."""
+    (
+        df.repartition(buckets, *by)
+        .write.mode("overwrite")
+        .format("parquet")
+        .bucketBy(buckets, *by)
+        .sortBy(*by)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
+
+
+def bucketed_sequence_mart(
+    spark: SparkSession, tables_dir: str, namespace: str = "gamelogs_bucketed", buckets: int = 64
+) -> DataFrame:
+    """The mart of ``stored_sequence_mart`` over catalog tables bucketed by hash key and sequence number.
+
+    The tables are shuffled once, when stored.  Every later join on both columns then
+    reads matching buckets side by side, and a large file is spread over all buckets.
+    """
+    spec = gamelogs.LOGS
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+    pointers, lines, events = (
+        store_bucketed(gamelogs.read(spark, tables_dir, name), f"{namespace}.{name}", [spec.hash_key, spec.sequence], buckets)
+        for name in ("numbered_snapshots", "numbered_lines", "numbered_events")
+    )
+    return marts.stored_sequence_mart(pointers, lines, events, spec, A_PAYLOAD, B_PAYLOAD)
+
+
 def mart_as_of(spark: SparkSession, tables_dir: str, as_of=_dt.date(2024, 3, 3)) -> DataFrame:
     """What had been logged as of one stored snapshot date."""
     pit, a, b = _inputs(spark, tables_dir)
@@ -57,7 +88,20 @@ def mart_as_of(spark: SparkSession, tables_dir: str, as_of=_dt.date(2024, 3, 3))
 
 
 def mart_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The first ten PIT mart rows in a fixed total order."""
+    """The first ten PIT mart rows in a fixed total order.
+
+    The order starts with the snapshot date, so dates are resolved one after
+    the other until there are rows enough; later dates are never joined.
+    """
+    pit, a, b = _inputs(spark, tables_dir)
+    date = gamelogs.LOGS.snapshot_date
+    # One row a stored date.
+    dates = sorted(row[0] for row in pit.where(F.col(date).isNotNull()).select(date).distinct().collect())
+    for day in dates:
+        mart = marts.pit_mart(pit.where(F.col(date) <= F.lit(day)), a, b, gamelogs.LOGS, A_PAYLOAD, B_PAYLOAD)
+        first = marts.preview(mart, MART_ORDER, n)
+        if first.count() == n:
+            return first
     return marts.preview(mart_pit(spark, tables_dir), MART_ORDER, n)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from temporal_marts.functions.keys import hash_key
 from temporal_marts.operators import as_of, checks, marts, snapshots
+from temporal_marts.plans import mart_jobs
 from temporal_marts.sources import gamelogs
 from temporal_marts.sources.layouts import struct_type
 
@@ -150,3 +151,20 @@ def test_effectivity_intervals(spark, logs):
     assert ends[("a.json", 3)] is None and ends[("b.json", 2)] is None
     a1 = next(r for r in got if (r.log_file_name, r.sequence_number) == ("a.json", 1))
     assert a1.valid_to == a1.load_ltz  # tied second: an empty interval
+
+
+def test_bucketed_mart_joins_without_a_shuffle(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mart_jobs.bucketed_sequence_mart(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+
+
+def test_preview_goes_on_until_it_has_enough_rows(spark, sf001):
+    whole = mart_jobs.mart_pit(spark, sf001)
+    first = whole.groupBy("snapshotdate").count().orderBy("snapshotdate").first()["count"]
+    n = first + 5  # more than the earliest date holds
+    assert mart_jobs.mart_preview(spark, sf001, n).select("snapshotdate").distinct().count() == 2

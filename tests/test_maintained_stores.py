@@ -104,3 +104,19 @@ def test_as_of_function_sees_later_rows_and_other_sessions(spark, sf001, tmp_pat
     pit.write.mode("append").parquet(f"{tmp_path}/pit_snapshots.parquet")
     assert ask() == 2 * before > 0
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_catch_up_writes_changed_dates_only(spark, sf001, tmp_path):
+    logs, target = gamelogs.read(spark, sf001, "game_logs"), str(tmp_path / "pit")
+    late = (F.col("load_ltz") >= "2024-03-20") & (F.col("load_ltz") < "2024-03-21")
+    logs.where(~late | F.col("load_ltz").isNull()).write.parquet(f"{tmp_path}/game_logs.parquet")
+    load_jobs.snapshot_catch_up(spark, str(tmp_path), target=target)
+    files = lambda: {f.split("snapshotdate=")[1] for f in spark.read.parquet(target).inputFiles()}
+    first = files()
+    load_jobs.snapshot_catch_up(spark, str(tmp_path), target=target)
+    assert files() == first
+    logs.where(late).write.mode("append").parquet(f"{tmp_path}/game_logs.parquet")
+    found = load_jobs.snapshot_catch_up(spark, str(tmp_path), target=target)
+    assert {f[:10] for f in first - files()} == {f"2024-03-{day}" for day in range(20, 32)}
+    whole = load_jobs.snapshot_refresh(spark, sf001).where("snapshotdate >= DATE'2024-03-01'")
+    assert rows(found) == rows(whole)

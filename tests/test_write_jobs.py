@@ -16,6 +16,7 @@ WRITE_JOBS = {
     "load_snopit_snapshot": load_jobs.load_snopit_snapshot,
     "first_snapshot_load": load_jobs.first_snapshot_load,
     "snapshot_refresh": load_jobs.snapshot_refresh,
+    "snapshot_catch_up": load_jobs.snapshot_catch_up,
     "backfill_snopit_range": load_jobs.backfill_snopit_range,
     "snapshot_backfill_weekly": load_jobs.snapshot_backfill_weekly,
     "snapshot_retention": load_jobs.snapshot_retention,
