@@ -163,6 +163,11 @@ def _expected(pieces: dict[str, int], prices: np.ndarray):
     return run
 
 
+def small(rows: DataFrame) -> DataFrame:
+    """``rows`` to be broadcast, unless there are too many; what they are joined with then stays where it is."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def sampled_texts(labelled: DataFrame, text: str, language: str, max_texts: int) -> DataFrame:
     """``language`` and ``body`` of at most ``max_texts`` different texts of each language, picked by hash."""
     texts = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
@@ -170,9 +175,9 @@ def sampled_texts(labelled: DataFrame, text: str, language: str, max_texts: int)
     )
     # Hashes are spread evenly: a threshold leaves little more than ``max_texts``
     # a language, so no task ranks a whole language.
-    share = texts.groupBy("language").agg((1.5 * max_texts / F.approx_count_distinct("pick")).alias("share"))
+    share = small(checkpointed(texts.groupBy("language").agg((1.5 * max_texts / F.approx_count_distinct("pick")).alias("share"))))
     order = W.partitionBy("language").orderBy("pick")
-    picked = checkpointed(
+    picked = small(checkpointed(
         texts.select("language", "pick")
         .join(share, "language")
         .filter(F.col("pick") / 2.0**64 + 0.5 <= F.col("share"))
@@ -181,9 +186,7 @@ def sampled_texts(labelled: DataFrame, text: str, language: str, max_texts: int)
         .withColumn("at", F.row_number().over(order))
         .filter(F.col("at") <= max_texts)
         .select("language", "pick")
-    )
-    if picked.count() <= BROADCAST_ROWS:  # texts then stay where they are
-        picked = F.broadcast(picked)
+    ))
     return texts.join(picked, ["language", "pick"], "left_semi").dropDuplicates(["language", "pick"]).select("language", "body")
 
 
