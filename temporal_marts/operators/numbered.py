@@ -54,3 +54,37 @@ def continue_numbers(fresh: DataFrame, satellites: Sequence[DataFrame], spec: So
     numbered = with_sequence(fresh, spec.hash_key, spec.load_ts, spec.row_id, out=spec.sequence)
     number = F.coalesce("_last", F.lit(0)) + F.col(spec.sequence)
     return numbered.join(last, spec.hash_key, "left").withColumn(spec.sequence, number.cast("long")).drop("_last")
+
+
+def lines_of(satellites: Sequence[DataFrame], spec: SourceSpec) -> DataFrame:
+    """Every line, a filled pair of key and row id, with the earliest second any satellite loaded it."""
+    rows = None
+    for satellite in satellites:
+        own = satellite.select(spec.key, spec.row_id, load_second(spec.load_ts).alias(spec.load_ts))
+        rows = own if rows is None else rows.unionByName(own)
+    filled = F.col(spec.key).isNotNull() & F.col(spec.row_id).isNotNull()
+    return rows.where(filled).groupBy(spec.key, spec.row_id).agg(F.min(spec.load_ts).alias(spec.load_ts))
+
+
+def attach_numbers(satellite: DataFrame, numbers: DataFrame, spec: SourceSpec) -> DataFrame:
+    """``satellite`` with its hash key and each row's number; rows that are no line get NULL."""
+    line = [spec.key, spec.row_id]
+    filled = F.col(spec.key).isNotNull() & F.col(spec.row_id).isNotNull()
+    # Rows lacking a part of the pair stay out of the join, where they would meet in one task.
+    numbered = satellite.where(filled).join(numbers.select(*line, spec.sequence), line, "left")
+    other = satellite.where(~filled).withColumn(spec.sequence, F.lit(None).cast("long"))
+    return numbered.unionByName(other).select(hash_key(spec.key).alias(spec.hash_key), spec.sequence, *satellite.columns)
+
+
+def number_pointers(snapshots: DataFrame, numbers: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Snapshot rows as pointers by number, one per date and line.
+
+    Only the line that a row names counts, not its stored hash key or load time.
+    """
+    line = [spec.key, spec.row_id]
+    pointers = snapshots.where(F.col(spec.snapshot_date).isNotNull()).select(spec.snapshot_date, *line)
+    return (
+        pointers.join(numbers.select(*line, spec.sequence), line)
+        .dropDuplicates([spec.snapshot_date, *line])
+        .select(spec.snapshot_date, hash_key(spec.key).alias(spec.hash_key), spec.sequence, *line)
+    )

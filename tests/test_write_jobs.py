@@ -6,7 +6,18 @@ import uuid
 
 import pytest
 
-from temporal_marts.plans import housekeeping, ingest_jobs, load_jobs, nightly, numbered_jobs, publish_jobs
+from temporal_marts.plans import (
+    compact_jobs,
+    erasure,
+    housekeeping,
+    ingest_jobs,
+    load_jobs,
+    nightly,
+    numbered_jobs,
+    player_jobs,
+    publish_jobs,
+    repair,
+)
 from temporal_marts.plans.reference_sql import load
 from temporal_marts.sources import sinks
 from tests.compare import assert_same, duck, spark_rows
@@ -34,6 +45,11 @@ WRITE_JOBS = {
     "verify_snapshot_load": nightly.verify_snapshot_load,
     "week_end_activity": publish_jobs.week_end_activity,
     "load_numbered_satellites": numbered_jobs.load_numbered_satellites,
+    "number_satellites": numbered_jobs.number_satellites,
+    "repair_second_satellite": repair.repair_second_satellite,
+    "purge_player": erasure.purge_player,
+    "compact_pit_snapshots": compact_jobs.compact_pit_snapshots,
+    "player_address_satellite": player_jobs.player_address_satellite,
     "snapshot_housekeeping": housekeeping.snapshot_housekeeping,
 }
 
