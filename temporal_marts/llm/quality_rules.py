@@ -1,7 +1,8 @@
 """Quality rules: drop texts whose make-up diverges from that of their language.
 
 Every text gets two histograms: its characters by class and its words by
-entry of a list of common words.  The reference of a language is the median
+entry of a list of common words, which are those that most texts of the
+language hold.  The reference of a language is the median
 histogram of its distinct texts that pass the basic rules, so that junk among
 them hardly moves it.  A text is kept if
 its Jensen-Shannon distance to the reference stays within a limit for both
@@ -16,19 +17,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from temporal_marts.llm.common import WORD, checkpointed
 
-# Very frequent words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to in is for that was with be by on it "
-    "der die und den von das mit sich des auf nicht ein "
-    "le et les un pour dans que est une du par la "
-    "el los las se del por con para al lo y como de en"
-).split()
-
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\f\r"
 # Characters by class; all others, mostly lower-case letters, form one more class.
@@ -49,11 +42,28 @@ class QualityLimits:
     max_character_distance: float = 0.155
     max_word_distance: float = 0.35
     slack: float = 7.0
+    common_words: int = 15
+
+
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(F.lower(w)))
+
+
+def common_words(docs: DataFrame, text: str, count: int) -> DataFrame:
+    """Per ``language``, hashes of the ``count`` words that most of its texts hold, most frequent first."""
+    words = F.array_distinct(_word_hashes(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))))
+    holders = docs.select("language", F.explode(words).alias("word")).groupBy("language", "word").count()
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+    ranked = holders.withColumn("rank", rank).where(F.col("rank") <= count)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return ranked.groupBy("language").agg(F.transform(in_order, lambda entry: entry["word"]).alias("common_words"))
 
 
-def text_features(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
+def text_features(docs: DataFrame, text: str, keep: list[str], count: int) -> DataFrame:
     """Columns ``keep`` plus the basic counts and both histograms of each text.
 
+    The column ``common_words`` lists hashes of up to ``count`` words to count.
+
     Windows of three words are compared by hash, next to each other after a
     sort, so a long text costs little more than its share of words.
     """
@@ -67,8 +77,8 @@ def text_features(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         F.array(*removed).alias("class_counts"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("words"),
+        "common_words",
     )
-    common = F.array(*map(F.lit, COMMON_WORDS))
     windows = split.select(
         *keep,
         "text_hash",
@@ -76,9 +86,8 @@ def text_features(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         "class_counts",
         "n_dup_lines",
         F.size("words").cast("long").alias("n_words"),
-        F.transform(
-            F.filter(F.transform("words", F.lower), lambda w: w.isin(COMMON_WORDS)),
-            lambda w: F.array_position(common, w).cast("int"),
+        F.filter(
+            F.transform(_word_hashes(F.col("words")), lambda w: F.array_position("common_words", w).cast("int")), lambda at: at > 0
         ).alias("common"),
         F.expr(
             "CASE WHEN size(words) > 3 THEN sort_array(transform(sequence(0, size(words) - 3), i ->"
@@ -97,7 +106,7 @@ def text_features(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         "aggregate(zip_with(starts, slice(starts, 2, greatest(size(starts) - 1, 0)),"
         " (a, b) -> coalesce(least(b - a, 3), 3)), 0, (sum, n) -> sum + n)"
     )
-    word_counts = [F.size("common") - F.size(F.array_remove("common", i + 1)) for i in range(len(COMMON_WORDS))]
+    word_counts = [F.size("common") - F.size(F.array_remove("common", i + 1)) for i in range(count)]
     classes = [F.get("class_counts", F.lit(i)) for i in range(len(CHARACTER_CLASSES))]
     return repeated.select(
         *keep,
@@ -126,7 +135,7 @@ def distance(p: str, q: str) -> Column:
 
 
 def language_references(features: DataFrame) -> DataFrame:
-    """Median histograms per language, one vote for each distinct text."""
+    """Median histograms per language, scaled to a sum of 1, with one vote for each distinct text."""
     votes = features.filter(~F.col("base_failed")).dropDuplicates(["language", "text_hash"])
     medians = []
     for name, total in (("character", "n_characters"), ("word", "n_words")):
@@ -138,14 +147,13 @@ def language_references(features: DataFrame) -> DataFrame:
     in_order = F.transform(
         F.sort_array(F.collect_list(F.struct("at", "share"))), lambda entry: entry["share"]
     )
-    return (
-        medians[0]
-        .union(medians[1])
-        .groupBy("language")
-        .pivot("kind", ["character", "word"])
-        .agg(in_order)
-        .withColumnsRenamed({"character": "character_reference", "word": "word_reference"})
-    )
+    references = medians[0].union(medians[1]).groupBy("language").pivot("kind", ["character", "word"]).agg(in_order)
+
+    def scaled(kind: str) -> Column:
+        total = F.aggregate(kind, F.lit(0.0), lambda a, b: a + b)
+        return F.transform(kind, lambda share: F.when(total > 0, share / total).otherwise(share)).alias(f"{kind}_reference")
+
+    return references.select("language", scaled("character"), scaled("word"))
 
 
 def judge_quality(
@@ -165,7 +173,10 @@ def judge_quality(
     source = docs.select(
         F.col(id_column).alias("document"), F.coalesce(F.col(language), F.lit("")).alias("language"), F.col(text).alias("body")
     )
-    features = text_features(source, "body", ["document", "language"])
+    # A few hashes for each language: small enough for every task.
+    common = F.broadcast(common_words(source, "body", limits.common_words))
+    listed = source.join(common, "language", "left").withColumn("common_words", F.coalesce("common_words", F.array().cast("array<long>")))
+    features = text_features(listed, "body", ["document", "language"], limits.common_words)
     features = checkpointed(
         features.withColumns(
             {

@@ -1,19 +1,18 @@
 """SimHash near-duplicates through a hierarchical index in Gray order.
 
 A text's fingerprint takes each bit from the majority of its shingles' hashes.
-Two fingerprints that differ in few bits agree on some of their blocks of
-bits, so the blocks, taken a few at a time as masks, give the upper nodes of
-the index: the fingerprints that share a masked pattern.  Below a node they
-are sorted by Gray rank, which puts similar ones side by side, and gathered
-into runs.  Each run keeps the bits that all its members share.  A search
-adds up the differing shared bits from the top and skips a whole run once
-they exceed the limit.
+Two fingerprints that differ in few bits agree on at least one of their blocks
+of bits, so the masked blocks give the upper nodes of the index, which Spark
+spreads over its tasks.  Below such a node the fingerprints are sorted by Gray
+rank, which puts similar ones side by side, and gathered into groups, groups of
+groups, and so on.  Each group keeps the bits that all its members share and
+that its parent does not.  A search adds up the differing bits on the way down
+and skips a whole group once they exceed the limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,8 @@ from temporal_marts.llm.components import connected_components
 
 # Every eighth bit, so that a number holds eight counters of one byte.
 _LANES = np.uint64(0x0101010101010101)
-RUN = 64
+# Members of a group, and groups of a larger group.
+FAN = 8
 
 
 def majority_bits(hashes: np.ndarray) -> int:
@@ -68,14 +68,13 @@ def fingerprints(text: Column, shingle: int = 4) -> Column:
     return of(text)
 
 
-def masks(distance: int, bits: int = 64, spare: int = 2) -> list[int]:
-    """Masks of ``spare`` out of ``distance + spare`` blocks of bits.
+def masks(distance: int, bits: int = 64) -> list[int]:
+    """One mask for each of ``distance + 1`` blocks of bits.
 
     Numbers at most ``distance`` bits apart agree under at least one of them.
     """
-    edges = np.linspace(0, bits, distance + spare + 1).astype(int).tolist()
-    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(blocks, spare)]
+    edges = np.linspace(0, bits, distance + 2).astype(int).tolist()
+    return [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
 
 
 def _gray_rank(numbers: np.ndarray) -> np.ndarray:
@@ -86,85 +85,98 @@ def _gray_rank(numbers: np.ndarray) -> np.ndarray:
     return rank
 
 
-def links_below(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """Links that connect the members of one node exactly as all close pairs would.
-
-    A member found once is not compared again as a target, so a cluster gives
-    one link fewer than it has members instead of all its pairs.
+class GrayIndex:
+    """Distinct numbers in Gray order under levels of groups; members leave once they are found."""
+
+    def __init__(self, members: np.ndarray):
+        self.members = members[np.argsort(_gray_rank(members))]
+        self.left = np.ones(len(members), bool)
+        self.compared = 0
+        """Members compared one by one so far; those of skipped groups are not."""
+        ones = zeros = self.members
+        size = self.left.astype(np.int64)
+        # From the lowest groups up: bits set in all members, bits shared by all, members left.
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        while len(ones) > 1:
+            starts = np.arange(0, len(ones), FAN)
+            ones, zeros = np.bitwise_and.reduceat(ones, starts), np.bitwise_or.reduceat(zeros, starts)
+            size = np.add.reduceat(size, starts)
+            self.levels.append((ones, ones | ~zeros, size))
+
+    def remove(self, at: np.ndarray) -> None:
+        self.left[at] = False
+        for _, _, size in self.levels:
+            at = at // FAN
+            np.subtract.at(size, at, 1)
+
+    def find(self, one: np.uint64, distance: int) -> np.ndarray:
+        """Positions of the members left that differ from ``one`` in at most ``distance`` bits."""
+        at, apart, above = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.uint64)
+        for depth, (ones, shared, size) in enumerate(reversed(self.levels)):
+            if depth:
+                at, apart, above = self._below(at, apart, above, len(ones))
+            apart = apart + np.bitwise_count((one ^ ones[at]) & shared[at] & ~above)
+            near = (apart <= distance) & (size[at] > 0)
+            at, apart, above = at[near], apart[near], shared[at[near]]
+        if self.levels:
+            at, apart, above = self._below(at, apart, above, len(self.members))
+        near = self.left[at]
+        at, apart, above = at[near], apart[near], above[near]
+        self.compared += len(at)
+        return at[apart + np.bitwise_count((one ^ self.members[at]) & ~above) <= distance]
+
+    @staticmethod
+    def _below(at: np.ndarray, apart: np.ndarray, above: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next lower positions, each with what its group has summed up and shares."""
+        lower = (at[:, None] * FAN + np.arange(FAN)).ravel()
+        inside = lower < end
+        return lower[inside], np.repeat(apart, FAN)[inside], np.repeat(above, FAN)[inside]
+
+
+def links_below(index: GrayIndex, distance: int) -> np.ndarray:
+    """Links, one a row, that connect the members of one upper node exactly as all close pairs would.
+
+    A member found once is not looked for again, so a cluster gives one link
+    fewer than it has members instead of all its pairs.
     """
-    members = members[np.argsort(_gray_rank(members))]
-    if len(members) == 1:
-        return []
-    starts = np.arange(0, len(members), RUN)
-    all_ones = np.bitwise_and.reduceat(members, starts)
-    shared = all_ones | ~np.bitwise_or.reduceat(members, starts)
-    left = np.ones(len(members), bool)
-    out: list[tuple[int, int]] = []
-    for first in range(len(members)):
-        if not left[first]:
+    links = [np.empty((0, 2), np.uint64)]
+    for first in range(len(index.members)):
+        if not index.left[first]:
             continue
-        left[first] = False
-        waiting = [first]
+        waiting = [np.array([first])]
+        index.remove(waiting[0])
         while waiting:
-            one = members[waiting.pop()]
-            if len(starts) > 1:
-                apart = np.bitwise_count((one ^ all_ones) & shared)
-                near = np.flatnonzero(apart <= distance)
-                at = (starts[near, None] + np.arange(RUN)).ravel()
-                at = at[at < len(members)]
-                at = at[left[at]]
-            else:
-                at = np.flatnonzero(left)
-            found = at[np.bitwise_count(members[at] ^ one) <= distance]
-            left[found] = False
-            waiting += found.tolist()
-            out += [(int(one), int(x)) for x in members[found]]
-    return out
-
-
-def _small_nodes(node: np.ndarray, members: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Close pairs inside nodes of few members: compares neighbours at growing offsets, all nodes at once."""
-    a, b = [], []
-    offset = 1
-    while offset < len(node):
-        same = np.flatnonzero(node[offset:] == node[:-offset])
-        if not len(same):
-            break
-        close = same[np.bitwise_count(members[same] ^ members[same + offset]) <= distance]
-        a.append(members[close])
-        b.append(members[close + offset])
-        offset += 1
-    none = np.empty(0, np.uint64)
-    return np.concatenate([none, *a]), np.concatenate([none, *b])
+            for one in index.members[waiting.pop()]:
+                found = index.find(one, distance)
+                if len(found):
+                    index.remove(found)
+                    waiting.append(found)
+                    links.append(np.column_stack([np.full(len(found), one), index.members[found]]))
+    return np.concatenate(links)
 
 
 def link_nodes(distance: int):
     """For ``mapInPandas`` over rows sorted by ``node``: links between close fingerprints of a node."""
 
-    def links(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
+    def close(waiting: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(waiting)
+        node, members = rows["node"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
+        starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1], True])
+        several = np.flatnonzero(np.diff(starts) > 1)
+        links = [links_below(GrayIndex(members[starts[i] : starts[i + 1]]), distance) for i in several]
+        return pd.DataFrame(np.concatenate([np.empty((0, 2), np.uint64), *links]).view(np.int64), columns=["a", "b"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        node, members = np.empty(0, np.int64), np.empty(0, np.uint64)
-
-        def close(node: np.ndarray, members: np.ndarray) -> Iterator[pd.DataFrame]:
-            starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]) if len(node) else np.empty(0, int)
-            sizes = np.diff(np.r_[starts, len(node)])
-            small = np.repeat(sizes <= RUN, sizes)
-            yield links(*_small_nodes(node[small], members[small], distance))
-            for start, size in zip(starts[sizes > RUN], sizes[sizes > RUN]):
-                pairs = np.array(links_below(members[start : start + size], distance), np.uint64).reshape(-1, 2)
-                yield links(pairs[:, 0].copy(), pairs[:, 1].copy())
-
+        waiting: list[pd.DataFrame] = []
         for batch in batches:
-            node = np.r_[node, batch["node"].to_numpy()]
-            members = np.r_[members, batch["fingerprint"].to_numpy().view(np.uint64)]
-            if not len(node):
-                continue
-            whole = int(np.searchsorted(node != node[-1], False)) if node[0] == node[-1] else int(np.flatnonzero(node != node[-1])[-1]) + 1
-            yield from close(node[:whole], members[:whole])
-            node, members = node[whole:], members[whole:]
-        yield from close(node, members)
+            # The last node of a batch may go on in the next one.
+            last = int(np.searchsorted(batch["node"], batch["node"].iat[-1])) if len(batch) else 0
+            waiting.append(batch[:last] if last else batch)
+            if last:
+                yield close(waiting)
+                waiting = [batch[last:]]
+        if waiting:
+            yield close(waiting)
 
     return run
 

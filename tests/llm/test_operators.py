@@ -6,6 +6,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -13,10 +14,10 @@ from temporal_marts.llm import language_id, toxicity
 from temporal_marts.llm.components import connected_components
 from temporal_marts.llm.mixing import mix, targets
 from temporal_marts.llm.pieces import load_vocabulary
-from temporal_marts.llm.quality_rules import judge_quality
+from temporal_marts.llm.quality_rules import QualityLimits, judge_quality, language_references
 from temporal_marts.llm.sentencepiece_codec import Coder, border_states, decode, encode
 from temporal_marts.llm.sharding import assign, cuts, shard
-from temporal_marts.llm.simhash import fingerprint, links_below, near_duplicates
+from temporal_marts.llm.simhash import GrayIndex, fingerprint, link_nodes, links_below, near_duplicates
 from temporal_marts.llm.substring_dedup import drop_repeats
 from temporal_marts.llm.url_filter import filter_urls
 from temporal_marts.llm.vector_search import in_blocks, top_k
@@ -133,6 +134,29 @@ def test_quality_rules(docs, empty):
         assert covered is None or got.n_repeat_words == len(covered)
 
 
+def test_common_words_are_learned_per_language(spark):
+    """Made up for the test: texts in Polish words, one of them an advertisement."""
+    pick = random.Random(5)
+    plain = "i w nie na to jest dom kot pies las rano idzie widzi stary nowy woda".split()
+    advert = "kup teraz tanio promocja okazja rabat sklep gratis".split()
+    text = lambda words, weights=None: " ".join(pick.choices(words, weights, k=400))
+    usual = [(i, text(plain, range(16, 0, -1)), "pl") for i in range(40)]
+    limits = QualityLimits(max_repeat_percent=100)
+    docs = spark.createDataFrame([*usual, (99, text(advert), "pl")], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in judge_quality(docs, limits=limits).collect()}
+    assert not kept.pop(99) and all(kept.values())
+
+
+def test_references_are_histograms(spark):
+    """Made up for the test: shares of two texts whose medians do not add up to 1."""
+    rows = [("en", i, False, 10, 10, [i, 10 - i], [10 - i, i]) for i in (1, 2, 9)]
+    features = spark.createDataFrame(
+        rows, "language string, text_hash long, base_failed boolean, n_characters int, n_words int, character_counts array<int>, word_counts array<int>"
+    )
+    found = language_references(features).first()
+    assert sum(found.character_reference) == pytest.approx(1) == sum(found.word_reference)
+
+
 def test_near_duplicates(docs, empty):
     found = near_duplicates(docs).collect()
     assert len(found) == docs.count() and near_duplicates(empty).count() == 0
@@ -145,16 +169,31 @@ def test_near_duplicates(docs, empty):
         assert r.component_id == min((i for i, p in prints if p in near and i is not None), default=None)
 
 
-def test_large_nodes_link_like_all_pairs():
+# The more bits vary freely and may differ, the fewer groups of so few members can be ruled out.
+@pytest.mark.parametrize("free_bits, distance, most_compared", [(14, 2, 0.5), (40, 4, 0.75)])
+def test_gray_index_links_like_all_pairs_and_skips_groups(free_bits, distance, most_compared):
     pick = np.random.default_rng(3)
-    members = np.unique(pick.integers(0, 1 << 14, 700, np.uint64) << np.uint64(20))
-    links = links_below(members, 2)
+    members = pick.integers(0, 1 << free_bits, 700, np.uint64) << np.uint64(20)
+    members = np.unique(np.r_[members, members[:200] ^ np.uint64(5 << 22)])
+    index = GrayIndex(members)
+    links = [(int(a), int(b)) for a, b in links_below(index, distance)]
     group = {int(m): int(m) for m in members}
     root = lambda x: x if group[x] == x else root(group[x])
     for a, b in links:
+        assert (a ^ b).bit_count() <= distance and root(a) != root(b)
         group[root(b)] = root(a)
-    close = [(int(a), int(b)) for a in members for b in members[np.bitwise_count(members ^ a) <= 2]]
-    assert all(root(a) == root(b) for a, b in close) and all((a ^ b).bit_count() <= 2 for a, b in links)
+    close = [(int(a), int(b)) for a in members for b in members[np.bitwise_count(members ^ a) <= distance]]
+    assert all(root(a) == root(b) for a, b in close)
+    all_pairs = len(members) * (len(members) - 1) / 2
+    assert len(index.levels) > 2 and index.compared < most_compared * all_pairs
+
+
+def test_nodes_may_span_batches():
+    node = np.repeat([1, 2, 3, 4], [1, 5, 1, 3])
+    members = np.arange(10)
+    cut = lambda edges: [pd.DataFrame({"node": node[a:b], "fingerprint": members[a:b]}) for a, b in zip(edges, edges[1:])]
+    found = [sorted(map(tuple, pd.concat(link_nodes(64)(iter(cut(e)))).to_numpy())) for e in ([0, 10], [0, 2, 4, 4, 6, 8, 10], range(11))]
+    assert len(found[0]) == 4 + 2 and found[0] == found[1] == found[2]
 
 
 def test_components_of_chains(spark):
