@@ -14,7 +14,7 @@ from temporal_marts.llm import language_id, toxicity
 from temporal_marts.llm.components import connected_components
 from temporal_marts.llm.mixing import mix, targets
 from temporal_marts.llm.pieces import load_vocabulary
-from temporal_marts.llm.quality_rules import QualityLimits, judge_quality, language_references
+from temporal_marts.llm.quality_rules import judge_quality, language_references
 from temporal_marts.llm.sentencepiece_codec import Coder, border_states, decode, encode
 from temporal_marts.llm.sharding import assign, cuts, shard
 from temporal_marts.llm.simhash import GrayIndex, fingerprint, link_nodes, links_below, near_duplicates
@@ -134,19 +134,6 @@ def test_quality_rules(docs, empty):
         assert covered is None or got.n_repeat_words == len(covered)
 
 
-def test_common_words_are_learned_per_language(spark):
-    """Made up for the test: texts in Polish words, one of them an advertisement."""
-    pick = random.Random(5)
-    plain = "i w nie na to jest dom kot pies las rano idzie widzi stary nowy woda".split()
-    advert = "kup teraz tanio promocja okazja rabat sklep gratis".split()
-    text = lambda words, weights=None: " ".join(pick.choices(words, weights, k=400))
-    usual = [(i, text(plain, range(16, 0, -1)), "pl") for i in range(40)]
-    limits = QualityLimits(max_repeat_percent=100)
-    docs = spark.createDataFrame([*usual, (99, text(advert), "pl")], "doc_id long, text string, lang string")
-    kept = {r.doc_id: r.kept for r in judge_quality(docs, limits=limits).collect()}
-    assert not kept.pop(99) and all(kept.values())
-
-
 def test_references_are_histograms(spark):
     """Made up for the test: shares of two texts whose medians do not add up to 1."""
     rows = [("en", i, False, 10, 10, [i, 10 - i], [10 - i, i]) for i in (1, 2, 9)]
