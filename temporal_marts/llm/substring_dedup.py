@@ -2,10 +2,14 @@
 
 Each text gives seeds: short runs of words picked by winnowing, so that every
 passage of ``min_words`` holds a seed chosen by its content alone.  Seeds that
-occur in several texts join documents.  From each such seed the match is
-extended both ways: every passage of ``min_words`` around it is looked up in
-the other documents, and passages in a row form a maximal repeat.  A repeat
-stays in the document with the smallest id and goes from the others.
+occur in several texts join documents.  Each place of such a seed is set beside
+its place in the earliest document, and the match is extended word by word both
+ways.  Matches of ``min_words`` or more go from the later document; those that
+touch or overlap form one maximal repeat.
+
+Passages that differ from the earliest document may still occur in another one.
+They alone are looked up among each other by their hashes, so no pair of
+documents needs comparing and no repeat is lost.
 
 Copies of a whole text are found first by its hash and need no seeds, so a
 very common text costs one comparison.
@@ -25,29 +29,46 @@ from temporal_marts.llm.word_hashes import hash_runs, hash_words, word_spans
 
 SEED_WORDS = 12
 CHECK = 0x5851F42D4C957F2D
+# A seed with more than this share of all places is common; there are at most 1,000 such seeds.
+COMMON_SHARE = 0.001
+# Places that a Python worker hands back at a time; a long text may have very many.
+ROWS_AT_ONCE = 10_000
+
+ANCHORS = "seed long, earliest boolean, document long, text_hash long, place int, low int, high int, words binary"
+MATCHES = "document long, text_hash long, low int, high int, passage long, check int"
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over every ``width`` neighbours, by doubling."""
+def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbours, by doubling."""
     size = 1
     while size * 2 <= width:
-        values = pick(values[:-size], values[size:])
+        values = np.minimum(values[:-size], values[size:])
         size *= 2
     rest = width - size
-    return pick(values[: len(values) - rest], values[rest:])
+    return np.minimum(values[: len(values) - rest], values[rest:])
 
 
-def passage_seeds(words: np.ndarray, min_words: int) -> np.ndarray:
-    """The seed of every passage of ``min_words``: the least hash among its runs of ``SEED_WORDS``."""
-    runs = hash_runs(words, SEED_WORDS)
+def seed_places(runs: np.ndarray, min_words: int) -> np.ndarray:
+    """Where the seed of every passage of ``min_words`` lies: its run of least hash, the first of equal ones."""
     width = min_words - SEED_WORDS + 1
-    return _sliding(runs, width, np.minimum) if len(runs) >= width else runs[:0]
+    if len(runs) < width:
+        return np.empty(0, np.int64)
+    order = np.argsort(runs, kind="stable")
+    rank = np.empty(len(runs), np.int64)
+    rank[order] = np.arange(len(runs))
+    return order[_sliding_least(rank, width)]
 
 
 def _seed_rows(min_words: int):
+    width = min_words - SEED_WORDS + 1
+
+    def seeds(text: str) -> np.ndarray:
+        runs = hash_runs(hash_words(text), SEED_WORDS)
+        return np.unique(_sliding_least(runs, width)) if len(runs) >= width else runs[:0]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(passage_seeds(hash_words(t), min_words)) for t in batch["body"]]
+            found = [seeds(text) for text in batch["body"]]
             yield pd.DataFrame(
                 {
                     "seed": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
@@ -58,45 +79,100 @@ def _seed_rows(min_words: int):
     return run
 
 
-def _passages(min_words: int):
-    """Hashes of the passages around the shared seeds of each text.
+def _anchors(min_words: int):
+    """Every place of a shared seed, with the words that its passages can reach.
 
-    A passage whose seed was first picked in this very document cannot occur in
-    an earlier one.  It is listed for later documents only, with ``start`` -1.
+    ``low`` and ``high`` are the first and last start of the passages that have
+    this place as their seed.  ``earliest`` marks the place that all others of
+    the seed are compared with.
     """
+    reach = min_words - SEED_WORDS
+
+    def places_of(document: int, text_hash: int, body: str, shared: np.ndarray, own: np.ndarray) -> Iterator[pd.DataFrame]:
+        words = hash_words(body)
+        runs = hash_runs(words, SEED_WORDS)
+        # Places never go back from one passage to the next, so each has one range of passages.
+        places, low, count = np.unique(seed_places(runs, min_words), return_index=True, return_counts=True)
+        used = np.isin(runs[places].view(np.int64), shared)
+        found = pd.DataFrame({"place": places[used], "low": low[used], "high": (low + count - 1)[used]})
+        found.insert(0, "seed", runs[places[used]].view(np.int64))
+        found.insert(1, "earliest", ~found["seed"].duplicated() & np.isin(found["seed"], own))
+        found.insert(2, "document", document)
+        found.insert(3, "text_hash", text_hash)
+        padded = np.pad((words >> np.uint64(32)).astype(np.uint32), (reach, reach))
+        for start in range(0, len(found), ROWS_AT_ONCE):
+            part = found.iloc[start : start + ROWS_AT_ONCE]
+            yield part.assign(words=[padded[p : p + min_words + reach].tobytes() for p in part["place"]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = [], 0
         for batch in batches:
-            parts = []
-            for document, text_hash, body, shared, own in batch.itertuples(index=False):
-                words = hash_words(body)
-                least = passage_seeds(words, min_words).view(np.int64)
-                starts = np.flatnonzero(np.isin(least, shared))
-                part = pd.DataFrame(
-                    {
-                        "passage": hash_runs(words, min_words)[starts].view(np.int64),
-                        "check": (hash_runs(words, min_words, CHECK)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                    }
-                )
-                part["document"], part["text_hash"] = document, text_hash
-                part["start"] = np.where(np.isin(least[starts], own), -1, starts)
-                parts.append(part)
-            if parts:
-                yield pd.concat(parts)
+            for row in batch.itertuples(index=False):
+                for part in places_of(*row):
+                    parts.append(part)
+                    size += len(part)
+                    if size >= ROWS_AT_ONCE:
+                        yield pd.concat(parts)
+                        parts, size = [], 0
+        if parts:
+            yield pd.concat(parts)
+
+    return run
+
+
+def _extended(min_words: int):
+    """Extends matches both ways from their seed.
+
+    Gives the range of passages that match the earliest document, without a
+    hash, if that is another document; and each passage that does not match, with its hash.
+    """
+    reach = min_words - SEED_WORDS
+    span = min_words + reach
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            here = np.frombuffer(b"".join(batch["words"]), np.uint32).reshape(-1, span)
+            there = np.frombuffer(b"".join(batch["first_words"]), np.uint32).reshape(-1, span)
+            same = here == there
+            left = np.logical_and.accumulate(same[:, :reach][:, ::-1], axis=1).sum(axis=1)
+            right = np.logical_and.accumulate(same[:, reach:], axis=1).sum(axis=1)
+            place, low, high = (batch[c].to_numpy(np.int64) for c in ("place", "low", "high"))
+            begin, end = np.maximum(low, place - left), np.minimum(high, place + right - min_words)
+            matched = begin <= end
+            ids = batch[["document", "text_hash"]]
+
+            repeated = matched & (batch["document"] > batch["first_document"]).to_numpy()
+            yield ids[repeated].assign(
+                low=begin[repeated], high=end[repeated], passage=pd.array([None] * repeated.sum(), "Int64"), check=0
+            )
+
+            start = place[:, None] - reach + np.arange(reach + 1)
+            other = (start >= low[:, None]) & (start <= high[:, None])
+            other &= ~(matched[:, None] & (start >= begin[:, None]) & (start <= end[:, None]))
+            row, column = np.nonzero(other)
+            words, at = here.reshape(-1).astype(np.uint64), row * span + column
+            yield ids.iloc[row].assign(
+                low=start[row, column],
+                high=start[row, column],
+                passage=pd.array(hash_runs(words, min_words)[at].view(np.int64), "Int64"),
+                check=(hash_runs(words, min_words, CHECK)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+            )
 
     return run
 
 
 def _cut(min_words: int):
     @F.pandas_udf("n_removed long, kept string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
         out = []
-        for body, starts in zip(texts, found):
+        for body, low, high in zip(texts, lows, highs):
             data = body.encode("utf-8", "replace")
             begin, _ = word_spans(np.frombuffer(data, np.uint8))
             edges = np.zeros(len(begin) + 1, np.int64)
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, np.asarray(starts, np.int64) + min_words, -1)
+            np.add.at(edges, low, 1)
+            np.add.at(edges, np.asarray(high, np.int64) + min_words, -1)
             gone = np.cumsum(edges)[:-1] > 0
             # A maximal repeat goes with the white space after it.
             turns = np.flatnonzero(np.diff(np.r_[False, gone, False]))
@@ -108,12 +184,29 @@ def _cut(min_words: int):
     return cut
 
 
+def _beside_earliest(anchors: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each place of a seed with the words around its place in the earliest document.
+
+    Common seeds are joined by broadcast, so that none of them fills one task.
+    """
+    common = F.broadcast(
+        holders.groupBy("seed").count().filter(F.col("count") > COMMON_SHARE * holders.count()).select("seed")
+    )
+    first = anchors.filter("earliest").select("seed", F.col("document").alias("first_document"), F.col("words").alias("first_words"))
+    later = anchors.filter("NOT earliest").drop("earliest")
+    of_common = later.join(F.broadcast(first.join(common, "seed", "left_semi")), "seed")
+    return of_common.unionByName(later.join(common, "seed", "left_anti").join(first, "seed"))
+
+
 def changed_texts(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``document``, ``text_hash``, ``n_removed`` and ``kept`` for the texts that repeat an earlier one.
 
     A word goes if any passage of ``min_words`` that covers it also occurs in a
     document with a smaller id; white space between kept words stays.  Texts
     that lose nothing are not listed, nor are NULL texts and rows without an id.
+
+    Words are compared by 32 bits of their hash: of four billion matches, about
+    one is taken to be a word longer than it is.
     """
     source = docs.filter(F.col(id_column).isNotNull() & F.col(text).isNotNull()).select(
         F.col(id_column).alias("document"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body")
@@ -135,38 +228,47 @@ def changed_texts(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id
             rows.groupBy("seed").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).filter("low != high")
         )
         held = store(rows.join(shared.select("seed"), "seed").distinct().join(first, "text_hash"), "shared_seeds")
-        earliest = held.groupBy("seed").agg(F.min("first").alias("earliest"))
+        holder = F.struct("first", "text_hash")
+        earliest = held.groupBy("seed").agg(F.min(holder).alias("earliest"))
         marked = (
             held.join(earliest, "seed")
             .groupBy(F.col("first").alias("document"), "text_hash")
             .agg(
                 F.collect_list("seed").alias("seeds"),
-                F.collect_list(F.when(F.col("first") == F.col("earliest"), F.col("seed"))).alias("own"),
+                F.collect_list(F.when(holder == F.col("earliest"), F.col("seed"))).alias("own"),
             )
         )
         # A fifth or so of all texts; the rest is not looked at again.
         candidates = store(
-            source.join(marked, ["document", "text_hash"]).select("document", "text_hash", "body", "seeds", "own"), "candidates"
+            source.join(marked, ["document", "text_hash"])
+            .select("document", "text_hash", "body", "seeds", "own")
+            .dropDuplicates(["document", "text_hash"]),
+            "candidates",
         )
-        passages = store(
-            candidates.mapInPandas(_passages(min_words), "passage long, check int, document long, text_hash long, start int"),
-            "passages",
+        anchors = store(candidates.mapInPandas(_anchors(min_words), ANCHORS), "anchors")
+        matches = store(_beside_earliest(anchors, held).mapInPandas(_extended(min_words), MATCHES), "matches")
+        others = matches.filter("passage IS NOT NULL")
+        owners = (
+            others.groupBy("passage", "check")
+            .agg(F.min("document").alias("owner"), F.max("document").alias("last"))
+            .filter("owner < last")
+            .drop("last")
         )
-        owners = passages.groupBy("passage", "check").agg(F.min("document").alias("owner"))
         repeats = (
-            passages.filter("start >= 0")
-            .join(owners, ["passage", "check"])
+            others.join(owners, ["passage", "check"])
             .filter("owner < document")
+            .select("document", "text_hash", "low", "high")
+            .union(matches.filter("passage IS NULL").select("document", "text_hash", "low", "high"))
             .groupBy("document", "text_hash")
-            .agg(F.collect_set("start").alias("starts"))
+            .agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
         )
         shorter = (
             candidates.select("document", "text_hash", "body")
             .join(repeats, ["document", "text_hash"])
-            .select("document", "text_hash", _cut(min_words)("body", "starts").alias("cut"))
+            .select("document", "text_hash", _cut(min_words)("body", "lows", "highs").alias("cut"))
             .select("document", "text_hash", "cut.*")
         )
-        return checkpointed(copies.union(shorter.dropDuplicates(["document", "text_hash"])))
+        return checkpointed(copies.union(shorter))
 
 
 def drop_repeats(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:

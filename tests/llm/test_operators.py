@@ -249,17 +249,40 @@ def test_chunks_score_like_the_whole_text():
         assert np.isclose(score(ids), score(coder.encode([text])[0]))
 
 
+def left_by_brute_force(texts: dict, min_words: int) -> dict:
+    """The words of each document that no passage shared with an earlier one covers."""
+    first, left = {}, {}
+    for i, words in sorted((i, t.split()) for i, t in texts.items() if i is not None):
+        starts = [tuple(words[k : k + min_words]) for k in range(len(words) - min_words + 1)]
+        gone = {k + n for k, w in enumerate(starts) if first.setdefault(w, i) < i for n in range(min_words)}
+        left[i] = [w for k, w in enumerate(words) if k not in gone]
+    return left
+
+
 def test_repeats_go_from_later_documents(docs, empty):
     found = {r.doc_id: r.text for r in drop_repeats(docs).collect()}
     assert drop_repeats(empty).count() == 0
-    texts = {r[0]: (r[1] or "").split() for r in rows()}
-    windows = lambda i: {tuple(texts[i][k : k + 50]): k for k in range(len(texts[i]) - 49)}
-    for i in texts:
-        gone = set()
-        if i is not None:
-            earlier = {w for j in texts if j is not None and j < i for w in windows(j)}
-            gone = {k + n for k in range(len(texts[i]) - 49) if tuple(texts[i][k : k + 50]) in earlier for n in range(50)}
-        assert (found[i] or "").split() == [w for k, w in enumerate(texts[i]) if k not in gone]
+    texts = {r[0]: r[1] or "" for r in rows()}
+    assert found[None] == texts[None]
+    for i, words in left_by_brute_force(texts, 50).items():
+        assert (found[i] or "").split() == words
+
+
+def test_repeats_that_the_earliest_document_does_not_have(spark):
+    """Pieces recur in ever new surroundings, some with a word changed, some twice in a text or as one repeated word."""
+    pick = random.Random(7)
+    word = lambda: pick.choice("the of and a to in cat dog runs sees house tree old new big".split())
+    pieces = [[word() for _ in range(n)] for n in (8, 14, 14, 20, 33, 70)] + [["again"] * 45]
+    texts = {}
+    for i in range(120):
+        words = [w for _ in range(pick.randint(0, 7)) for w in pick.choice(pieces)]
+        if words and i % 3 == 0:
+            words[pick.randrange(len(words))] = word()
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    for min_words in (20, 50):
+        found = {r.doc_id: r.text.split() for r in drop_repeats(docs, min_words).collect()}
+        assert found == left_by_brute_force(texts, min_words)
 
 
 def test_url_rules(spark):
