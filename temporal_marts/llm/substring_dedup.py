@@ -88,34 +88,41 @@ def _anchors(min_words: int):
     """
     reach = min_words - SEED_WORDS
 
-    def places_of(document: int, text_hash: int, body: str, shared: np.ndarray, own: np.ndarray) -> Iterator[pd.DataFrame]:
-        words = hash_words(body)
-        runs = hash_runs(words, SEED_WORDS)
-        # Places never go back from one passage to the next, so each has one range of passages.
-        places, low, count = np.unique(seed_places(runs, min_words), return_index=True, return_counts=True)
-        used = np.isin(runs[places].view(np.int64), shared)
-        found = pd.DataFrame({"place": places[used], "low": low[used], "high": (low + count - 1)[used]})
-        found.insert(0, "seed", runs[places[used]].view(np.int64))
-        found.insert(1, "earliest", ~found["seed"].duplicated() & np.isin(found["seed"], own))
-        found.insert(2, "document", document)
-        found.insert(3, "text_hash", text_hash)
-        padded = np.pad((words >> np.uint64(32)).astype(np.uint32), (reach, reach))
-        for start in range(0, len(found), ROWS_AT_ONCE):
-            part = found.iloc[start : start + ROWS_AT_ONCE]
-            yield part.assign(words=[padded[p : p + min_words + reach].tobytes() for p in part["place"]])
+    def table(parts: list[tuple]) -> pd.DataFrame:
+        names = ("seed", "earliest", "document", "text_hash", "place", "low", "high", "words")
+        columns = dict(zip(names, map(np.concatenate, zip(*parts))))
+        return pd.DataFrame(columns | {"words": [w.tobytes() for w in columns["words"]]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, size = [], 0
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                for part in places_of(*row):
-                    parts.append(part)
-                    size += len(part)
+            for document, text_hash, body, shared, own in batch.itertuples(index=False):
+                words = hash_words(body)
+                runs = hash_runs(words, SEED_WORDS)
+                # Places never go back from one passage to the next, so each has one range of passages.
+                all_places = seed_places(runs, min_words)
+                low = np.flatnonzero(np.diff(all_places, prepend=-1))
+                high = np.r_[low[1:], len(all_places)] - 1
+                used = np.isin(runs[all_places[low]].view(np.int64), shared)
+                places, low, high = all_places[low][used], low[used], high[used]
+                seeds = runs[places].view(np.int64)
+                earliest = np.zeros(len(places), bool)
+                if len(own):
+                    earliest[np.unique(seeds, return_index=True)[1]] = True
+                    earliest &= np.isin(seeds, own)
+                padded = np.pad((words >> np.uint64(32)).astype(np.uint32), reach)
+                around = np.lib.stride_tricks.sliding_window_view(padded, min_words + reach)
+                for start in range(0, len(places), ROWS_AT_ONCE):
+                    columns = (x[start : start + ROWS_AT_ONCE] for x in (seeds, earliest, places, low, high))
+                    seed, first, place, begin, end = columns
+                    ids = (np.full(len(seed), x, np.int64) for x in (document, text_hash))
+                    parts.append((seed, first, *ids, place, begin, end, around[place]))
+                    size += len(seed)
                     if size >= ROWS_AT_ONCE:
-                        yield pd.concat(parts)
+                        yield table(parts)
                         parts, size = [], 0
         if parts:
-            yield pd.concat(parts)
+            yield table(parts)
 
     return run
 
