@@ -289,7 +289,9 @@ def retention_weekly(
     return apply_retention(spark, target, today, keep_days, keep_grains=("week",))
 
 
-def snapshot_layout(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def snapshot_layout(
+    spark: SparkSession, tables_dir: str, target: str | None = None, row_group_bytes: int = 32 << 20
+) -> DataFrame:
     """Rewrite the stored PIT table partitioned by date, ordered by hash key and load time.
 
     Range partitioning on date, hash key, load time and row id spreads a large
@@ -297,6 +299,10 @@ def snapshot_layout(spark: SparkSession, tables_dir: str, target: str | None = N
     stays a contiguous range.  One
     partition per date (NULL dates in their own) lets a one-date read prune
     to its folder.
+
+    Files are cut into row groups of ``row_group_bytes``.  Each has its range of
+    hash keys and a bloom filter on them, so that the history of one entity
+    reads few row groups of a table of many dates.
     """
     target = target or f"{sinks.new_run_dir(spark, 'pit_layout')}/pit_snapshots"
     pit = gamelogs.read(spark, tables_dir, "pit_snapshots")
@@ -304,6 +310,9 @@ def snapshot_layout(spark: SparkSession, tables_dir: str, target: str | None = N
         pit.repartitionByRange(DATE, SPEC.hash_key, SPEC.load_ts, SPEC.row_id)
         .sortWithinPartitions(DATE, SPEC.hash_key, SPEC.load_ts)
         .write.mode("errorifexists")
+        .option("parquet.block.size", row_group_bytes)
+        .option(f"parquet.bloom.filter.enabled#{SPEC.hash_key}", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .partitionBy(DATE)
         .parquet(target)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from temporal_marts.plans import (
     compact_jobs,
@@ -166,8 +167,6 @@ def test_as_of_refresh_rerun_is_stable(spark, sf001):
 
 
 def test_snopit_load_refuses_null_sequence(spark, sf001):
-    from pyspark.sql import functions as F
-
     from temporal_marts.sources import gamelogs
 
     target = _copy(spark, sf001, "snopit_snapshots", "nullseq")
@@ -183,3 +182,18 @@ def test_layout_partitions_by_date_and_prunes(spark, sf001):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshotdate" in plan
     assert "= 2024-03-03)]" in plan.split("PartitionFilters:")[1].split("\n")[0]
+
+
+def test_layout_reads_few_rows_for_one_entity(spark, sf001):
+    df = load_jobs.snapshot_layout(spark, sf001, target=_fresh(spark, "layout_entity"), row_group_bytes=16 << 10)
+    total, some_key = df.count(), df.agg({"dv_hashkey_hub_account": "min"}).first()[0]
+
+    def rows_and_rows_read(key: bytes) -> tuple[int, int]:
+        history = df.where(F.col("dv_hashkey_hub_account") == F.lit(bytearray(key)))
+        rows = len(history.collect())
+        scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return rows, scan.metrics().apply("numOutputRows").value()
+
+    rows, read = rows_and_rows_read(bytes(some_key))
+    assert 0 < rows <= read < total / 2
+    assert rows_and_rows_read(bytes([128]) * 16) == (0, 0)
