@@ -75,6 +75,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, pattern: str) -> str:
+    """Where a file stream finds the tables in ``tables_dir`` that ``pattern`` names.
+
+    A table is one Parquet file or a folder of them.  A stream takes a plain
+    path for a folder only, so the name is given as a path pattern.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{pattern}}}"
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the log tables with its declared schema (no inference)."""
     return spark.read.schema(layouts.struct_type(TABLE_LAYOUTS[name])).parquet(table_path(tables_dir, name))

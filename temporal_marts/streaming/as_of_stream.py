@@ -95,7 +95,7 @@ def stream_pit_as_of(
 ) -> DataFrame:
     """Run the upkeep stream over both satellites until they are consumed; return the table.
 
-    ``file_globs`` name each satellite's files in ``tables_dir``; or
+    ``file_globs`` name each satellite's table in ``tables_dir``; or
     ``satellite_dirs`` gives one folder of Parquet files per satellite.  With
     many files and ``max_files_per_trigger`` the satellites arrive over many
     micro-batches.  Re-running with the same ``work_dir`` resumes from the
@@ -103,12 +103,9 @@ def stream_pit_as_of(
     """
     work_dir = work_dir or sinks.new_run_dir(spark, "pit_as_of_stream")
     spec = gamelogs.LOGS
-    dirs = satellite_dirs or (tables_dir, tables_dir)
-    globs = ("*.parquet", "*.parquet") if satellite_dirs else file_globs
-    streams = [
-        (satellite_stream(spark, dirs[0], globs[0], max_files_per_trigger), spec),
-        (satellite_stream(spark, dirs[1], globs[1], max_files_per_trigger), spec),
-    ]
+    dirs = satellite_dirs or [gamelogs.stream_path(tables_dir, pattern) for pattern in file_globs]
+    file_glob = "*.parquet" if satellite_dirs else "*"
+    streams = [(satellite_stream(spark, folder, file_glob, max_files_per_trigger), spec) for folder in dirs]
     updates = change_point_stream(streams, start, end)
     specs = [spec, spec]
     query = (

@@ -89,7 +89,8 @@ def stream_ingest_staged_logs(
     satellite = f"{work_dir}/game_logs"
     if not sinks.path_exists(spark, satellite):
         sinks.copy_table(gamelogs.read(spark, tables_dir, "game_logs"), satellite)
-    stage = stage_stream(spark, stage_dir or tables_dir, "*.parquet" if stage_dir else stage_glob, max_files_per_trigger)
+    stage_dir, file_glob = (stage_dir, "*.parquet") if stage_dir else (gamelogs.stream_path(tables_dir, stage_glob), "*")
+    stage = stage_stream(spark, stage_dir, file_glob, max_files_per_trigger)
     query = run_ingest_stream(spark, stage, satellite, work_dir)
     query.awaitTermination()
     if query.exception():

@@ -118,3 +118,12 @@ def test_stream_ingest_restart_repeats_nothing(spark, sf001):
     assert again.count() == n
     satellite = spark.read.parquet(f"{work}/game_logs")
     assert satellite.count() == gamelogs.read(spark, sf001, "game_logs").count() + n
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    for name in ("log_stage", "game_logs", "game_logs_copy"):
+        gamelogs.read(spark, sf001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folders = str(tmp_path)
+    appended = ingest_stream.stream_ingest_staged_logs(spark, folders)
+    assert_same(appended, duck(sf001), load("stream_ingest_staged_logs"))
+    assert _rows(as_of_stream.stream_pit_as_of(spark, folders)) == _rows(as_of_jobs.pit_as_of(spark, sf001))
