@@ -81,6 +81,30 @@ def grain_dates_between(lo: Column, hi: Column, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}; expected day, week or month")
 
 
+def loaded_pointers(src: DataFrame, spec: SourceSpec, day, kind: str = "pit") -> DataFrame:
+    """Pointers to the rows loaded by the end of ``day``, numbered for ``kind='snopit'``.
+
+    Later loads have later load seconds, so these numbers also hold for the
+    snapshot of every earlier date.
+    """
+    loaded = src.where(F.col(spec.load_ts).isNotNull() & loaded_by(spec.load_ts, as_date(day)))
+    if kind == "pit":
+        base = loaded.select(spec.key, spec.row_id, load_second(spec.load_ts).alias(spec.load_ts))
+    elif kind == "snopit":
+        base = numbered_versions(loaded, spec)
+    else:
+        raise ValueError("kind must be 'pit' or 'snopit'")
+    return base.select(hash_key(spec.key).alias(spec.hash_key), "*")
+
+
+def snapshot_from_pointers(pointers: DataFrame, spec: SourceSpec, snapshot_date, payload: Layout = (), kind: str = "pit") -> DataFrame:
+    """The snapshot as loaded at the end of ``snapshot_date``, from pointers that reach at least that far."""
+    day = as_date(snapshot_date)
+    cols = {c: F.col(c) for c in pointers.columns} | {spec.snapshot_date: F.lit(day)}
+    layout = pit_layout(spec, payload) if kind == "pit" else snopit_layout(spec, payload)
+    return pointers.where(loaded_by(spec.load_ts, day)).select(*_layout_select(cols, layout))
+
+
 def backfill(
     src: DataFrame,
     spec: SourceSpec,
@@ -94,27 +118,17 @@ def backfill(
 
     A row with a non-NULL load time appears on every date from its UTC load
     date on.  For ``kind='snopit'`` rows are numbered once over everything
-    loaded by ``end``; since later loads have later load seconds, that equals
-    numbering the rows loaded by each date, and a version keeps its number on
-    every later date.  Each row is expanded with ``explode(sequence(...))``
-    -- no join against a date table.
+    loaded by ``end``, and a version keeps its number on every later date.
+    Each row is expanded with ``explode(sequence(...))`` -- no join against a
+    date table.
     """
     first, last = as_date(start), as_date(end)
-    loaded = src.where(F.col(spec.load_ts).isNotNull() & loaded_by(spec.load_ts, last))
-    if kind == "pit":
-        base = loaded.select(spec.key, spec.row_id, load_second(spec.load_ts).alias(spec.load_ts))
-        layout = pit_layout(spec, payload)
-    elif kind == "snopit":
-        base = numbered_versions(loaded, spec)
-        layout = snopit_layout(spec, payload)
-    else:
-        raise ValueError("kind must be 'pit' or 'snopit'")
+    base = loaded_pointers(src, spec, last, kind)
+    layout = pit_layout(spec, payload) if kind == "pit" else snopit_layout(spec, payload)
     lo = F.greatest(utc_date(spec.load_ts), F.lit(first))
     dates = grain_dates_between(lo, F.lit(last), grain)
     exploded = base.select("*", F.explode(dates).alias(spec.snapshot_date))
-    cols = {c: F.col(c) for c in exploded.columns}
-    cols[spec.hash_key] = hash_key(spec.key)
-    return exploded.select(*_layout_select(cols, layout))
+    return exploded.select(*_layout_select({c: F.col(c) for c in exploded.columns}, layout))
 
 
 def at_grain(snap: DataFrame, cal: DataFrame, grain: str, date_col: str = "snapshotdate") -> DataFrame:

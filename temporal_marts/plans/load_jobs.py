@@ -125,6 +125,15 @@ def first_snapshot_load(
     return report
 
 
+def _stored_pointers(spark: SparkSession, src: DataFrame, day: _dt.date, kind: str) -> DataFrame:
+    """The pointers loaded by ``day``, kept in working storage with each file in version order."""
+    pointers = snapshots.loaded_pointers(src, SPEC, day, kind)
+    order = [SPEC.key, SPEC.load_ts, SPEC.row_id]
+    path = f"{sinks.new_run_dir(spark, 'pointers')}/{kind}"
+    sinks.copy_table(pointers.repartitionByRange(*order), path, sort_within=order)
+    return spark.read.schema(pointers.schema).parquet(path)
+
+
 def backfill_range(
     spark: SparkSession,
     src: DataFrame,
@@ -138,6 +147,11 @@ def backfill_range(
 ) -> DataFrame:
     """Rebuild every grain date in ``[start, end]`` as if loaded at that day's end.
 
+    The pointers of all rows loaded by ``end`` are first stored in version
+    order, numbered once for a SNOPIT table.  Each date is then a filtered copy
+    of them, written without a shuffle or a sort; ordered rows also keep the
+    stored dates small.
+
     Dates are written in chunks of ``chunk_days``; each finished chunk is
     recorded in a progress log keyed by the job's parameters, so a restart
     after a stop skips finished chunks and redoes at most the one in flight
@@ -152,19 +166,22 @@ def backfill_range(
     elif grain == "month":
         days = [d for d in days if (d + _dt.timedelta(days=1)).day == 1]
     earliest = _earliest_load_date(src)
-    src = spread_thin_input(spark, src, LINE)
     progress = sinks.ProgressLog(spark, f"{target}|{kind}|{grain}|{first}|{last}|{chunk_days}")
     done = progress.done()
+    pointers = None
     for i in range(0, len(days), chunk_days):
         chunk = days[i : i + chunk_days]
         name = f"{chunk[0]}..{chunk[-1]}"
         if name in done:
             continue
-        rows = snapshots.backfill(src, SPEC, chunk[0], chunk[-1], payload, kind=kind, grain=grain)
-        if kind == "snopit":
-            rows = _no_null_sequence(rows)
-        empty = [d for d in chunk if earliest is None or d < earliest]
-        sinks.replace_partitions(spark, rows, target, DATE, clear_values=empty)
+        if pointers is None:
+            pointers = _stored_pointers(spark, src, last, kind)
+        for day in chunk:
+            rows = snapshots.snapshot_from_pointers(pointers, SPEC, day, payload, kind)
+            if kind == "snopit":
+                rows = _no_null_sequence(rows)
+            empty = [day] if earliest is None or day < earliest else []
+            sinks.replace_partitions(spark, rows, target, DATE, clear_values=empty)
         progress.record(name)
         log.info("backfilled %s %s", kind, name)
     progress.finish()

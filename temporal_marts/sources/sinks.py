@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Full-copy snapshots repeat every pointer on every date; zstd keeps them small.
+COMPRESSION = "zstd"
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir`` if the session names one."""
@@ -55,7 +58,7 @@ def copy_table(df: DataFrame, path: str, partition_by: str | None = None, sort_w
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists")
+    writer = out.write.mode("errorifexists").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -90,6 +93,7 @@ def replace_partitions(
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(partition_col)
         .parquet(path)
     )

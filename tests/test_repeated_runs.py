@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from temporal_marts.functions.event_time import parse_event_time
+from temporal_marts.operators import snapshots
 from temporal_marts.operators.ingest import parse_staged
 from temporal_marts.plans import ingest_jobs, load_jobs
 from temporal_marts.sources import gamelogs, sinks
-from temporal_marts.sources.layouts import layout_mismatches
+from temporal_marts.sources.layouts import conform, layout_mismatches
 from temporal_marts.streaming import as_of_stream
 
 
@@ -82,3 +83,24 @@ def test_first_load_of_an_empty_source_creates_typed_tables(spark, sf001, tmp_pa
         assert not layout_mismatches(spark.read.parquet(target), layout)
         for _ in range(2):
             assert load_jobs.load_snapshot(spark, logs, target, "2024-03-31", kind).count() == logs.count()
+
+
+def made_up_lines(spark):
+    """Lines of seven files and of none, loaded from January to March 2024 and made up for the test."""
+    n = F.col("id")
+    columns = {
+        "log_file_name": F.when(n % 8 > 0, F.concat(F.lit("file "), n % 8)),
+        "log_file_row_id": F.floor(n / 8),
+        "load_ltz": F.timestamp_seconds(F.lit(1_704_067_200) + (n * 7919) % 7_776_000),
+    }
+    rows = spark.range(0, 2000, 1, 4).select(*[columns.get(c, F.lit(None)).alias(c) for c, _ in gamelogs.SATELLITE])
+    return conform(rows, gamelogs.SATELLITE)
+
+
+def test_a_range_is_numbered_once(spark, tmp_path, monkeypatch):
+    real, calls = snapshots.numbered_versions, []
+    monkeypatch.setattr(snapshots, "numbered_versions", lambda *args: calls.append(args) or real(*args))
+    found = load_jobs.backfill_range(spark, made_up_lines(spark), f"{tmp_path}/snopit", "2024-03-01", "2024-03-10", "snopit")
+    assert len(calls) == 1
+    version = ["log_file_name", "log_file_row_id", "load_ltz"]
+    assert found.select(*version, "sequence_number").distinct().count() == found.select(*version).distinct().count()
