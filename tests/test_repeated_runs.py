@@ -104,3 +104,10 @@ def test_a_range_is_numbered_once(spark, tmp_path, monkeypatch):
     assert len(calls) == 1
     version = ["log_file_name", "log_file_row_id", "load_ltz"]
     assert found.select(*version, "sequence_number").distinct().count() == found.select(*version).distinct().count()
+
+
+def test_a_rebuilt_date_is_written_without_a_sort(spark):
+    pointers = snapshots.loaded_pointers(made_up_lines(spark), gamelogs.LOGS, "2024-03-31")
+    # A write by date asks for rows ordered by date; for one date that is no work.
+    one = snapshots.snapshot_from_pointers(pointers, gamelogs.LOGS, "2024-03-17").sortWithinPartitions("snapshotdate")
+    assert "Sort" not in one._jdf.queryExecution().optimizedPlan().toString()
