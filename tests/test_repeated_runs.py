@@ -11,7 +11,7 @@ from temporal_marts.operators import snapshots
 from temporal_marts.operators.ingest import parse_staged
 from temporal_marts.plans import ingest_jobs, load_jobs
 from temporal_marts.sources import gamelogs, sinks
-from temporal_marts.sources.layouts import conform, layout_mismatches
+from temporal_marts.sources.layouts import conform, layout_mismatches, struct_type
 from temporal_marts.streaming import as_of_stream
 
 
@@ -111,3 +111,14 @@ def test_a_rebuilt_date_is_written_without_a_sort(spark):
     # A write by date asks for rows ordered by date; for one date that is no work.
     one = snapshots.snapshot_from_pointers(pointers, gamelogs.LOGS, "2024-03-17").sortWithinPartitions("snapshotdate")
     assert "Sort" not in one._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rebuilt_dates_are_stored_in_version_order(spark, tmp_path):
+    made_up_lines(spark).write.parquet(f"{tmp_path}/game_logs.parquet")
+    sinks.copy_table(spark.createDataFrame([], struct_type(gamelogs.PIT)), f"{tmp_path}/pit", partition_by="snapshotdate")
+    load_jobs.snapshot_catch_up(spark, str(tmp_path), target=f"{tmp_path}/pit")
+    last = spark.read.parquet(f"{tmp_path}/pit/snapshotdate=2024-03-31")
+    assert last.count() == 2000
+    for file in last.inputFiles():
+        stored = [(r.log_file_name or "", r.load_ltz) for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert stored == sorted(stored)
