@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -122,3 +123,9 @@ def test_rebuilt_dates_are_stored_in_version_order(spark, tmp_path):
     for file in last.inputFiles():
         stored = [(r.log_file_name or "", r.load_ltz) for r in spark.read.parquet(file).coalesce(1).collect()]
         assert stored == sorted(stored)
+
+
+def test_rebuilt_dates_are_compressed_with_zstd(spark, tmp_path):
+    load_jobs.backfill_range(spark, made_up_lines(spark), f"{tmp_path}/pit", "2024-03-31", "2024-03-31")
+    files = [f for f in os.listdir(f"{tmp_path}/pit/snapshotdate=2024-03-31") if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
