@@ -115,13 +115,17 @@ def entity_history(snap: DataFrame, spec: SourceSpec, columns: Sequence[str], or
 
 
 def duplicate_versions(pit: DataFrame, spec: SourceSpec, per_snapshot: bool = False) -> DataFrame:
-    """``(hash key, load time)`` groups -- per date if asked -- holding more than one row."""
+    """``(hash key, load time)`` groups -- per date if asked -- holding more than one row.
+
+    Most groups share a few counts.  Ordering equal counts by the group too lets
+    Spark spread them over many tasks instead of sorting each count in one.
+    """
     keys = ([spec.snapshot_date] if per_snapshot else []) + [spec.hash_key, spec.load_ts]
     return (
         pit.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("record_count"))
         .where(F.col("record_count") > 1)
-        .orderBy(F.col("record_count").desc())
+        .orderBy(F.col("record_count").desc(), *keys)
     )
 
 
@@ -161,7 +165,7 @@ def sequence_gaps(snopit: DataFrame, spec: SourceSpec, per_snapshot: bool = Fals
         F.col("gap_before").cast("int").alias("gap_before"),
         F.col("gap_after").cast("int").alias("gap_after"),
         (F.col("gap_after") - F.col("gap_before")).cast("int").alias("gap_size"),
-    ).orderBy(F.col("gap_size").desc())
+    ).orderBy(F.col("gap_size").desc(), *keys, "gap_after")  # most gaps share a few sizes: spread them over many tasks
 
 
 def _group_counts(df: DataFrame, spec: SourceSpec, name: str, extra: Sequence[str] = ()) -> DataFrame:

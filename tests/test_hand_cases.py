@@ -99,6 +99,20 @@ def test_duplicate_versions_after_one_and_two_loads(logs):
     assert checks.duplicate_versions(one.unionByName(one), SPEC, per_snapshot=True).count() == 6
 
 
+def test_equal_counts_are_sorted_in_several_tasks(spark):
+    twice = spark.range(4000).selectExpr(
+        "DATE'2024-03-03' AS snapshotdate", "unhex(md5(CAST(id % 2000 AS STRING))) AS dv_hashkey_hub_account",
+        "TIMESTAMP'2024-03-01 00:00:00' AS load_ltz",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = checks.duplicate_versions(twice, SPEC, per_snapshot=True)
+        held = [n for n in found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(held) == 2000 and max(held) < 1000
+
+
 def test_as_of_pit_over_three_days(logs):
     sats = [(logs, SPEC, A_PAYLOAD), (logs, SPEC, B_PAYLOAD)]
     pit = as_of.as_of_pit(sats, dt.date(2022, 1, 1), dt.date(2022, 1, 3))
