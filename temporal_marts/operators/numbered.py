@@ -15,6 +15,9 @@ from temporal_marts.functions.keys import SourceSpec, hash_key, load_second
 from temporal_marts.operators.ingest import STRING_FIELDS
 from temporal_marts.operators.sequence import with_sequence
 
+# Pointers that one task joins, reduces and sorts by date: some 250 MB.
+POINTERS_PER_TASK = 500_000
+
 
 def unloaded_lines(parsed: DataFrame, lines: DataFrame, spec: SourceSpec) -> DataFrame:
     """Valid staged lines that the satellite ``lines`` lacks, each as first picked up.
@@ -76,15 +79,20 @@ def attach_numbers(satellite: DataFrame, numbers: DataFrame, spec: SourceSpec) -
     return numbered.unionByName(other).select(hash_key(spec.key).alias(spec.hash_key), spec.sequence, *satellite.columns)
 
 
-def number_pointers(snapshots: DataFrame, numbers: DataFrame, spec: SourceSpec) -> DataFrame:
+def number_pointers(snapshots: DataFrame, numbers: DataFrame, spec: SourceSpec, rows_per_task: int = POINTERS_PER_TASK) -> DataFrame:
     """Snapshot rows as pointers by number, one per date and line.
 
     Only the line that a row names counts, not its stored hash key or load time.
+    Repeated names shrink so well in a shuffle that its bytes say little about
+    the memory a task needs, so rows are dealt out by their count.
     """
     line = [spec.key, spec.row_id]
-    pointers = snapshots.where(F.col(spec.snapshot_date).isNotNull()).select(spec.snapshot_date, *line)
+    filled = F.col(spec.snapshot_date).isNotNull() & F.col(spec.key).isNotNull() & F.col(spec.row_id).isNotNull()
+    pointers = snapshots.where(filled).select(spec.snapshot_date, *line)
+    tasks = max(snapshots.sparkSession.sparkContext.defaultParallelism, -(-snapshots.count() // rows_per_task))
     return (
-        pointers.join(numbers.select(*line, spec.sequence), line)
+        pointers.repartition(tasks, *line)
+        .join(numbers.select(*line, spec.sequence).repartition(tasks, *line), line)
         .dropDuplicates([spec.snapshot_date, *line])
         .select(spec.snapshot_date, hash_key(spec.key).alias(spec.hash_key), spec.sequence, *line)
     )

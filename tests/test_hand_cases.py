@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from temporal_marts.functions.keys import hash_key
-from temporal_marts.operators import as_of, checks, marts, snapshots
+from temporal_marts.operators import as_of, checks, marts, numbered, snapshots
 from temporal_marts.plans import mart_jobs
 from temporal_marts.sources import gamelogs
 from temporal_marts.sources.layouts import struct_type
@@ -113,6 +113,14 @@ def test_equal_counts_are_sorted_in_several_tasks(spark):
     assert sum(held) == 2000 and max(held) < 1000
 
 
+def test_pointers_are_dealt_out_by_their_count(spark):
+    lines = spark.range(3000).selectExpr("'a.json' AS log_file_name", "id AS log_file_row_id", "id + 1 AS sequence_number")
+    pointers = lines.drop("sequence_number").withColumn("snapshotdate", F.lit(dt.date(2024, 3, 3)))
+    found = numbered.number_pointers(pointers.unionByName(pointers), lines, SPEC, rows_per_task=200)
+    held = [n for n in found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    assert sum(held) == 3000 and max(held) < 300
+
+
 def test_as_of_pit_over_three_days(logs):
     sats = [(logs, SPEC, A_PAYLOAD), (logs, SPEC, B_PAYLOAD)]
     pit = as_of.as_of_pit(sats, dt.date(2022, 1, 1), dt.date(2022, 1, 3))
