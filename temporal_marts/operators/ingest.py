@@ -64,7 +64,10 @@ def parse_staged(stage: DataFrame, raw_col: str = "raw_line") -> DataFrame:
         .when(F.col("_ts").isNull(), F.lit(MISSING_EVENT_TIME))
         .when(F.col("datetime_iso8601").isNull(), F.lit(BAD_EVENT_TIME))
     )
-    return timed.select(*columns, reason.alias("reason"), "datetime_iso8601", *STRING_FIELDS)
+    # A filter on the result stays above a generator.  It would otherwise move down to
+    # the scan, with the whole parsing repeated for each use of a field.
+    line = F.struct(reason.alias("reason"), "datetime_iso8601", *STRING_FIELDS)
+    return timed.select(*columns, F.inline(F.array(line)))
 
 
 def rejected_lines(parsed: DataFrame, columns: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from temporal_marts.functions.keys import hash_key
-from temporal_marts.operators import as_of, checks, marts, numbered, snapshots
+from temporal_marts.operators import as_of, checks, ingest, marts, numbered, snapshots
 from temporal_marts.plans import mart_jobs
 from temporal_marts.sources import gamelogs
 from temporal_marts.sources.layouts import struct_type
@@ -121,6 +121,17 @@ def test_pointers_are_dealt_out_by_their_count(spark):
     assert sum(held) == 3000 and max(held) < 300
 
 
+def test_a_filter_on_parsed_lines_does_not_repeat_the_parsing(spark, capsys):
+    # Made-up staged lines: one valid, one that is no JSON.
+    lines = [("a.json", 1, ts(2024, 3, 1), '{"datetime_iso8601": "2024-03-01T00:00:00Z"}'), ("a.json", 2, ts(2024, 3, 1), "lost")]
+    rejected = ingest.parse_staged(spark.createDataFrame(lines, struct_type(gamelogs.STAGE)).repartition(2)).where("reason IS NOT NULL")
+    assert [r.reason for r in rejected.collect()] == [ingest.NOT_JSON]
+    capsys.readouterr()
+    rejected.explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert plan.count("sha2(") == 1
+
+
 def test_as_of_pit_over_three_days(logs):
     sats = [(logs, SPEC, A_PAYLOAD), (logs, SPEC, B_PAYLOAD)]
     pit = as_of.as_of_pit(sats, dt.date(2022, 1, 1), dt.date(2022, 1, 3))
